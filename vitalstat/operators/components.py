@@ -21,7 +21,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     # Every node links its larger neighbours to the least node of its neighbourhood.
     adj = _undirected(edges)
-    least = adj.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    least = adj.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
     return (adj.join(least, "src").where(F.col("dst") > F.col("src"))
             .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
 

@@ -1,18 +1,32 @@
 """SQL fragments shared by the reference statements of the analyses (DuckDB dialect)."""
 
-# Mentions: one row per token of a non-NULL drug list, trailing ';' deleted before splitting.
-MENTIONS_CTE = """
-mentions AS (
-  SELECT m.*, unnest(CASE WHEN m.drug_names <> '' AND regexp_replace(m.drug_names, ';+$', '') = ''
+
+def mentions_cte(text: str = "m.drug_names", cleaned: bool = False) -> str:
+    """Mentions: one row per token of a non-NULL drug list, trailing ';' deleted before splitting."""
+    inner = f"""
+  SELECT m.*, unnest(CASE WHEN {text} <> '' AND regexp_replace({text}, ';+$', '') = ''
                           THEN []::VARCHAR[]
-                          ELSE string_split(regexp_replace(m.drug_names, ';+$', ''), ';') END) AS drug_name
-  FROM medications m WHERE m.drug_names IS NOT NULL
-)"""
+                          ELSE string_split(regexp_replace({text}, ';+$', ''), ';') END) AS drug_name
+  FROM medications m WHERE m.drug_names IS NOT NULL"""
+    if cleaned:
+        inner = f"""
+  SELECT * REPLACE ({clean('drug_name')} AS drug_name) FROM ({inner})
+  WHERE {clean('drug_name')} <> ''"""
+    return f"mentions AS ({inner}\n)"
+
+
+MENTIONS_CTE = mentions_cte()
+
+def trim_spaces(col: str) -> str:
+    """Remove leading and trailing U+0020 spaces only."""
+    return f"regexp_replace({col}, '^ +| +$', '', 'g')"
+
 
 # Numeric reading of a text id: whole part of digits[.digits], spaces trimmed.
 def numeric_key(col: str) -> str:
-    return (f"(CASE WHEN regexp_full_match(trim({col}), '[0-9]+(\\.[0-9]+)?') "
-            f"THEN TRY_CAST(regexp_extract(trim({col}), '^[0-9]+') AS BIGINT) END)")
+    t = trim_spaces(col)
+    return (f"(CASE WHEN regexp_full_match({t}, '[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^[0-9]+') AS BIGINT) END)")
 
 
 def zero_filled(col: str) -> str:
@@ -25,7 +39,7 @@ def severity(col: str) -> str:
 
 
 def clean(col: str) -> str:
-    return f"trim(regexp_replace(trim({col}), '\\.$', ''))"
+    return trim_spaces(f"regexp_replace({trim_spaces(col)}, '\\.$', '')")
 
 
 BANDED_DEMOGRAPHIC = """
