@@ -8,14 +8,18 @@ from pyspark.sql import types as T
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType,
-                      header: bool = True) -> DataFrame:
+                      header: bool = True, null_value: str | None = None) -> DataFrame:
     """CSV with a declared schema bound by position.
 
     Header names are ignored, extra fields are dropped, short lines get NULLs and fields that
-    do not parse become NULL (PERMISSIVE mode). Quoted empty strings stay empty strings,
-    unquoted empty fields are NULL, and spaces around fields are kept.
+    do not parse become NULL (PERMISSIVE mode). Spaces around fields are kept. By default an
+    empty field is NULL; with ``null_value`` (such as ``\\N``) only that marker is NULL and a
+    quoted empty field is an empty string.
     """
-    return (spark.read.schema(schema)
+    reader = spark.read.schema(schema)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return (reader
             .option("header", header)
             .option("mode", "PERMISSIVE")
             .option("enforceSchema", True)
@@ -34,21 +38,29 @@ def read_delimited_fields(spark: SparkSession, path: str, fields: dict[str, int]
                           types: dict[str, str] | None = None, sep: str = ",") -> DataFrame:
     """Header-less delimited lines, taking each named field by its 0-based position.
 
-    Lines are split on ``sep`` without quote handling. A missing field is NULL, and a field
-    that does not convert to its type is NULL.
+    Lines are split on ``sep`` without quote handling. A missing or empty field is NULL, and
+    a field that does not convert to its type is NULL.
     """
     types = types or {}
     parts = F.split(F.col("value"), sep, -1)
     cols = []
     for name, pos in fields.items():
-        raw = F.get(parts, pos)
+        field = F.get(parts, pos)
+        raw = F.when(field != F.lit(""), field)
         cols.append((raw.try_cast(types[name]) if name in types else raw).alias(name))
     return spark.read.text(path).select(*cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header, replacing ``path``; NULL is an empty field and empty text ``""``."""
-    (df.write.mode("overwrite")
+def write_csv(df: DataFrame, path: str, null_value: str | None = None) -> None:
+    """Write CSV with a header, replacing ``path``.
+
+    By default NULL is an empty field. With ``null_value`` NULL is written as that marker and
+    every other field is quoted, so empty text and surrounding spaces survive a round trip.
+    """
+    writer = df.write
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value).option("quoteAll", True)
+    (writer.mode("overwrite")
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
