@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Timestamps in written CSV keep microseconds (Spark's default pattern stops at milliseconds).
+TIMESTAMP_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType,
                       header: bool = True, null_value: str | None = None) -> DataFrame:
@@ -62,6 +65,7 @@ def write_csv(df: DataFrame, path: str, null_value: str | None = None) -> None:
         writer = writer.option("nullValue", null_value).option("quoteAll", True)
     (writer.mode("overwrite")
      .option("header", True)
+     .option("timestampFormat", TIMESTAMP_MICROS)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
