@@ -32,7 +32,7 @@ def export_by_location(spark: SparkSession, demographic: DataFrame, path: str) -
 
 def read_location_partition(spark: SparkSession, path: str, location: int) -> DataFrame:
     """Rows of one location from a location-partitioned JSON export (only its folder is read)."""
-    return read_json_partition(spark, path, DEMOGRAPHIC, "location", location)
+    return read_json_partition(spark, path, DEMOGRAPHIC, "location", location, all_values=False)
 
 
 def run_export_by_location(spark: SparkSession, demographic_csv: str, out: str | None = None) -> DataFrame:

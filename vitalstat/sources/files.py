@@ -85,13 +85,16 @@ def write_partitioned_json(df: DataFrame, path: str, column: str) -> None:
 
 
 def read_json_partition(spark: SparkSession, path: str, schema: T.StructType, column: str,
-                        value=None) -> DataFrame:
+                        value=None, all_values: bool = True) -> DataFrame:
     """Read a partitioned JSON-lines export with ``schema``.
 
-    With ``value`` given, the partition filter prunes every other folder, so only that
-    value's files are listed and read.
+    With ``all_values=False`` only the folder of ``value`` (``None`` for NULL) is listed and
+    read; the partition column is restored from the folder name.
     """
-    df = spark.read.schema(schema).json(path)
-    if value is not None:
-        df = df.where(F.col(column) == F.lit(value))
+    reader = spark.read.schema(schema)
+    if all_values:
+        df = reader.json(path)
+    else:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        df = reader.option("basePath", path).json(f"{path}/{column}={folder}")
     return df.select(*[f.name for f in schema.fields])
