@@ -28,6 +28,17 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than the cluster has cores.
+
+    A small table stored as one file with one row group is read by a single task; a
+    round-robin repartition lets the rest of the plan use every core. Scans of large tables
+    already have more splits than cores and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema bound by position.
 
@@ -38,8 +49,8 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     if fmt == "csv":
         from vitalstat.sources.files import read_csv_declared
 
-        return read_csv_declared(spark, path, schema)
-    return bind_by_position(spark.read.format(fmt).load(path), schema)
+        return spread(read_csv_declared(spark, path, schema))
+    return spread(bind_by_position(spark.read.format(fmt).load(path), schema))
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
