@@ -6,7 +6,8 @@ monotone bucketing column and runs the window inside each range, in parallel:
 
 * trailing frames (``preceding`` rows): only the first ``preceding`` rows of a range need
   rows from earlier ranges. Those rows, together with the last ``preceding`` rows of every
-  range, form a small edge table; a second window over it recomputes the first rows exactly.
+  range, form a small edge table (taken with group-limited windows, so only a few rows per
+  range are shuffled); a window over it recomputes the first rows exactly.
 * cumulative frames: a prefix sum over per-range totals gives each range its offset.
 
 The edge table and the range totals hold a few rows per range, not per input row.
@@ -77,13 +78,24 @@ def running_mean(df: DataFrame, partition: str, order: Sequence[str], value: str
         mean = (F.col("_sum") + F.col("_osum")) / (F.col("_cnt") + F.col("_ocnt"))
         return joined.select(*cols, mean.alias(out))
 
-    everything = wb.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = (keyed
-              .withColumn("_rn", F.row_number().over(wb))
-              .withColumn("_n", F.count(F.lit(1)).over(everything))
+    # Settled rows: every row after the first ``preceding`` of its range, averaged in-range.
+    ranked = (keyed.withColumn("_rn", F.row_number().over(wb))
               .withColumn(out, F.avg(value).over(wb.rowsBetween(-preceding, 0))))
-    settled = ranked.where(F.col("_rn") > preceding)
-    edges = ranked.where((F.col("_rn") <= preceding) | (F.col("_rn") > F.col("_n") - preceding))
+    settled = ranked.where(F.col("_rn") > preceding).select(*cols, out)
+
+    # Edge rows: the first and last ``preceding`` rows of every range. Both are group-limited
+    # windows, so each input partition ships at most ``preceding`` rows per range.
+    head = keyed.withColumn("_rn", F.row_number().over(wb)).where(F.col("_rn") <= preceding)
+    backwards = Window.partitionBy(partition, "_bucket").orderBy(*[F.col(c).desc() for c in order])
+    tail = keyed.withColumn("_back", F.row_number().over(backwards)).where(F.col("_back") <= preceding)
+    sizes = keyed.groupBy(F.col(partition).alias("_p"), F.col("_bucket").alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    tail = (tail.join(sizes, F.col(partition).eqNullSafe(F.col("_p")) & (F.col("_bucket") == F.col("_b")))
+            .withColumn("_rn", (F.col("_n") - F.col("_back") + 1).cast("int"))
+            .where(F.col("_rn") > preceding))
+    edges = head.select(*cols, "_bucket", "_rn").unionByName(tail.select(*cols, "_bucket", "_rn"))
+
+    # The first rows of each range, recomputed over the edges of all earlier ranges.
     across = Window.partitionBy(partition).orderBy("_bucket", *order).rowsBetween(-preceding, 0)
     redone = edges.withColumn(out, F.avg(value).over(across)).where(F.col("_rn") <= preceding)
-    return settled.select(*cols, out).unionByName(redone.select(*cols, out))
+    return settled.unionByName(redone.select(*cols, out))
