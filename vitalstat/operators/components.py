@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalstat.sources.tables import cut_lineage
+
 MAX_ROUNDS = 100
 
 
@@ -38,13 +40,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     # Converged when every edge points from a node to the least node of its component,
-    # i.e. each node has one parent and no parent has a smaller neighbour of its own.
+    # i.e. each node has one parent and no parent has a parent of its own. One pass: every
+    # node reports how many parents it has and whether it is some node's parent.
     down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
-    parents = down.groupBy("src").agg(F.count("dst").alias("n"))
-    if parents.where(F.col("n") > 1).limit(1).count():
-        return False
-    heads = down.select(F.col("dst").alias("src")).distinct()
-    return down.join(heads, "src", "left_semi").limit(1).count() == 0
+    roles = down.select(F.col("src").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        down.select(F.col("dst").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    per_node = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    broken = per_node.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0)))
+    return broken.limit(1).count() == 0
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
@@ -54,9 +57,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     ``nodes`` has a column ``node``; ``edges`` has columns ``src`` and ``dst`` of the same
     type (either direction). Nodes without edges are their own component.
     """
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    current = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = cut_lineage(_small_star(_large_star(current)))
         if _is_star_forest(current):
             break
     else:

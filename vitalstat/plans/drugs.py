@@ -21,7 +21,7 @@ from vitalstat.operators.mentions import explode_mentions, link_numeric
 from vitalstat.plans._sql import mentions_cte, numeric_key
 from vitalstat.schemas import LOCATIONS
 from vitalstat.sources.files import write_table
-from vitalstat.sources.tables import load_table, run_folder
+from vitalstat.sources.tables import cut_lineage, load_table, run_folder
 
 
 def _lists(medications: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def drug_frequency_by_location(medications: DataFrame, demographic: DataFrame) -
     The long per-(drug, location) table is checkpointed first, so discovering the columns
     does not run the join a second time.
     """
-    long = drug_mentions_by_location(medications, demographic).checkpoint()
+    long = cut_lineage(drug_mentions_by_location(medications, demographic))
     return pivot_observed(long, ["drug_name"], "location", "mentions")
 
 
@@ -249,16 +249,20 @@ def drug_cooccurrence_components(medications: DataFrame) -> DataFrame:
     """Connected components of drugs linked by appearing in one medication list.
 
     Each list links its tokens to its least token (a star, not all pairs), which keeps the
-    same components with one edge per token.
+    same components with one edge per token. The lists are reduced once to their distinct
+    (token, least token) links, checkpointed, and the graph rounds run on that small table.
     """
-    lists = _lists(medications).select(_distinct_nonempty_tokens().alias("tokens"))
-    nodes = lists.select(F.explode("tokens").alias("node"))
-    edges = (lists.where(F.size("tokens") > 1)
-             .select(F.explode("tokens").alias("src"), F.array_min("tokens").alias("dst")))
-    labels = connected_components(nodes, edges)
+    lists = (_lists(medications).select(_distinct_nonempty_tokens().alias("tokens"))
+             .where(F.size("tokens") > 0))
+    links = cut_lineage(lists.select(F.explode("tokens").alias("node"), F.array_min("tokens").alias("root"))
+                        .distinct())
+    edges = links.where(F.col("node") != F.col("root")).select(F.col("node").alias("src"),
+                                                                F.col("root").alias("dst"))
+    labels = connected_components(links.select("node"), edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("node").alias("drug_name"), "component", "size")
 
+
 # ---------------------------------------------------------------- approximate summaries
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,11 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# Tables whose rows carry delimited lists that are parsed and exploded row by row before the
+# first shuffle; their scans are spread over all cores when the files give too few splits.
+PARSED_PER_ROW = frozenset({"medications"})
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when its files give fewer splits than the cluster has cores.
 
@@ -49,8 +55,10 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
     if fmt == "csv":
         from vitalstat.sources.files import read_csv_declared
 
-        return spread(read_csv_declared(spark, path, schema))
-    return spread(bind_by_position(spark.read.format(fmt).load(path), schema))
+        df = read_csv_declared(spark, path, schema)
+    else:
+        df = bind_by_position(spark.read.format(fmt).load(path), schema)
+    return spread(df) if name in PARSED_PER_ROW else df
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -65,3 +73,17 @@ def _checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's outputs under the cluster's shared ``spark.checkpoint.dir``."""
     return f"{_checkpoint_root(spark)}/vitalstat/{purpose}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` (to ``spark.checkpoint.dir``) computed once.
+
+    An eager checkpoint runs the plan to count it and again to write the files; caching the
+    rows while they are written makes the second pass read the cache. A lost executor only
+    loses cached blocks, which are recomputed.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
