@@ -4,6 +4,7 @@ from vitalstat.operators.bands import join_bands
 from vitalstat.operators.components import connected_components
 from vitalstat.operators.crosstab import crosstab_counts, pivot_observed
 from vitalstat.operators.mentions import explode_mentions, link_numeric, link_plain
+from vitalstat.operators.sql import sql_over
 from vitalstat.operators.topk import top_k, top_k_per_group
 from vitalstat.operators.windows import running_mean
 
@@ -16,6 +17,7 @@ __all__ = [
     "link_plain",
     "pivot_observed",
     "running_mean",
+    "sql_over",
     "top_k",
     "top_k_per_group",
 ]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitalstat.functions.labels import zero_filled
 from vitalstat.operators.bands import join_bands
 from vitalstat.operators.crosstab import crosstab_counts
+from vitalstat.operators.sql import sql_over
 from vitalstat.operators.topk import top_k_per_group
 from vitalstat.operators.windows import running_mean
 from vitalstat.plans._sql import BANDED_DEMOGRAPHIC, zero_filled as zf_sql
@@ -134,9 +135,13 @@ SELECT age_range, {_location_cells()} FROM banded GROUP BY age_range ORDER BY ag
 
 
 def income_by_location(demographic: DataFrame, locations=LOCATIONS) -> DataFrame:
-    """Head count per income value, one column per location; NULL income is its own row."""
-    return (crosstab_counts(demographic.select("income", "location"), ["income"], "location", locations)
-            .orderBy(_nulls_first("income")))
+    """Head count per income value, one column per location; NULL income is its own row.
+
+    Expressed in SQL over the demographic DataFrame.
+    """
+    cells = ", ".join(f"count_if(location = {int(v)}) AS location_{int(v)}" for v in locations)
+    query = f"SELECT income, {cells} FROM {{demographic}} GROUP BY income ORDER BY income NULLS FIRST"
+    return sql_over(demographic.sparkSession, query, demographic=demographic)
 
 
 INCOME_BY_LOCATION_SQL = f"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitalstat.functions.labels import zero_filled
 from vitalstat.operators.bands import join_bands
 from vitalstat.operators.crosstab import crosstab_counts
+from vitalstat.operators.sql import sql_over
 from vitalstat.schemas import DEMOGRAPHIC_FEED, LOCATIONS
 from vitalstat.streaming.sinks import (
     KeyedUpsertSink,
@@ -29,10 +30,18 @@ FEED_COLUMNS = [f.name for f in DEMOGRAPHIC_FEED.fields]
 # ---------------------------------------------------------------- running tables
 
 
+AGE_BY_LOCATION_QUERY = "SELECT age, " + ", ".join(
+    f"count_if(location = {v}) AS location_{v}" for v in LOCATIONS) + " FROM {feed} GROUP BY age"
+
+
 def age_by_location(feed: DataFrame) -> DataFrame:
-    """Rows per exact age (NULL its own row), one zero-filled column per location 1-5."""
+    """Rows per exact age (NULL its own row), one zero-filled column per location 1-5.
+
+    Written as SQL over the stamped stream; the statement is planned like the DataFrame
+    cross-tab, with partial counts before the state shuffle.
+    """
     stamped = stamp_ingest(feed.select("seqn", "location", "age"))
-    return crosstab_counts(stamped, ["age"], "location", LOCATIONS)
+    return sql_over(feed.sparkSession, AGE_BY_LOCATION_QUERY, feed=stamped)
 
 
 def age_band_by_location(feed: DataFrame, bands: DataFrame) -> DataFrame:
