@@ -47,3 +47,9 @@ def test_ceiling_must_be_an_integer(spark, tables):
     t = {n: load_table(spark, tables["sf0.001"], n) for n in ("medications", "questionnaire")}
     with pytest.raises(TypeError):
         d.junk_food_severity_by_drug(t["medications"], t["questionnaire"], 30.5)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_diet_recall_conflicts(spark, tables, scale):
+    folder = tables[scale]
+    assert_matches(d.diet_recall_conflicts(load_table(spark, folder, "diet")), folder, d.DIET_RECALL_CONFLICTS_SQL)

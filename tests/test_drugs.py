@@ -34,3 +34,9 @@ def test_against_reference_sql(spark, tables, scale, name, ordered):
     }.get(name, ["medications", "demographic"])
     result = getattr(d, name)(*[t[a] for a in args])
     assert_matches(result, folder, getattr(d, name.upper() + "_SQL"), ordered=ordered)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_drug_name_variants(spark, tables, scale):
+    folder = tables[scale]
+    assert_matches(d.drug_name_variants(load_table(spark, folder, "medications")), folder, d.DRUG_NAME_VARIANTS_SQL)

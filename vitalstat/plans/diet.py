@@ -362,6 +362,25 @@ FROM best b LEFT JOIN rooms r ON r.seqn = CAST(b.seqn AS VARCHAR)
 LEFT JOIN diets dt ON dt.seqn = CAST(b.seqn AS VARCHAR) LEFT JOIN meds m ON m.k = b.seqn
 """
 
+def diet_recall_conflicts(diet: DataFrame) -> DataFrame:
+    """Respondent ids with more than one dietary recall, and how many of their recalls differ.
+
+    ``distinct_recalls`` counts distinct full rows (NULLs equal, NaN equal to NaN); exact
+    repeats give 1, corrected or second recalls more.
+    """
+    per_row = diet.where(F.col("seqn").isNotNull()).groupBy(*diet.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (per_row.groupBy("seqn")
+            .agg(F.sum("_copies").alias("recalls"), F.count(F.lit(1)).alias("distinct_recalls"))
+            .where(F.col("recalls") > 1))
+
+
+DIET_RECALL_CONFLICTS_SQL = """
+SELECT seqn, CAST(sum(c) AS BIGINT) AS recalls, count(*) AS distinct_recalls
+FROM (SELECT seqn, carbohydrates, sugar, calcium, water_intake, count(*) AS c
+      FROM diet WHERE seqn IS NOT NULL GROUP BY ALL)
+GROUP BY seqn HAVING sum(c) > 1
+"""
+
 # ---------------------------------------------------------------- clustering
 
 
@@ -480,3 +499,7 @@ def run_respondent_profile(spark, tables_dir):
 
 def run_nutrient_profile_clusters(spark, tables_dir):
     return nutrient_profile_clusters(*_t(spark, tables_dir, "diet"))
+
+
+def run_diet_recall_conflicts(spark, tables_dir):
+    return diet_recall_conflicts(*_t(spark, tables_dir, "diet"))

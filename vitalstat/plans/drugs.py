@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstat.functions.keys import numeric_seqn
-from vitalstat.functions.tokens import split_list
+from vitalstat.functions.tokens import clean_token, split_list
 from vitalstat.operators.bands import join_bands
 from vitalstat.operators.components import connected_components
 from vitalstat.operators.crosstab import crosstab_counts, pivot_observed
 from vitalstat.operators.mentions import explode_mentions, link_numeric
-from vitalstat.plans._sql import mentions_cte, numeric_key
+from vitalstat.plans._sql import clean, mentions_cte, numeric_key
 from vitalstat.schemas import LOCATIONS
 from vitalstat.sources.files import write_table
 from vitalstat.sources.tables import cut_lineage, load_table, run_folder
@@ -215,6 +215,25 @@ WHERE lower(drug_name) NOT IN (SELECT lower(drug_name) FROM side_effects WHERE d
 GROUP BY drug_name ORDER BY mentions DESC, drug_name ASC
 """
 
+def drug_name_variants(medications: DataFrame) -> DataFrame:
+    """Drug names written in more than one way: tokens that agree once cleaned and upper-cased.
+
+    One row per normalised name with at least two distinct raw spellings, with its number of
+    spellings and of mentions; a guide for cleaning rules and catalogue lookups.
+    """
+    mentions = drug_mentions(medications).withColumn("normalized_name", F.upper(clean_token("drug_name")))
+    return (mentions.where(F.col("normalized_name") != "")
+            .groupBy("normalized_name")
+            .agg(F.count_distinct("drug_name").alias("spellings"), F.count(F.lit(1)).alias("mentions"))
+            .where(F.col("spellings") > 1))
+
+
+DRUG_NAME_VARIANTS_SQL = f"""
+WITH {mentions_cte()}
+SELECT upper({clean('drug_name')}) AS normalized_name, count(DISTINCT drug_name) AS spellings, count(*) AS mentions
+FROM mentions WHERE {clean('drug_name')} <> '' GROUP BY 1 HAVING count(DISTINCT drug_name) > 1
+"""
+
 # ---------------------------------------------------------------- co-occurrence
 
 
@@ -363,3 +382,7 @@ def run_approx_respondents_by_drug(spark, tables_dir):
 
 def run_approx_top_drugs(spark, tables_dir):
     return approx_top_drugs(*_tables(spark, tables_dir, "medications"))
+
+
+def run_drug_name_variants(spark, tables_dir):
+    return drug_name_variants(*_tables(spark, tables_dir, "medications"))

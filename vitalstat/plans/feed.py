@@ -59,6 +59,28 @@ WHERE interviewed_at IS NOT NULL AND epoch_us(received_at) - epoch_us(interviewe
 """
 
 
+RECORD_COLUMNS = ["seqn", "family_members", "location", "income", "insurance_amount", "age", "interviewed_at"]
+
+
+def feed_resent_records(feed: DataFrame) -> DataFrame:
+    """Records that arrived more than once: same respondent, values and interview time.
+
+    One row per resent record with its number of copies, the files that carried them and
+    the first and last arrival.
+    """
+    return (feed.groupBy(*RECORD_COLUMNS)
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"),
+                 F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+            .where(F.col("copies") > 1))
+
+
+FEED_RESENT_RECORDS_SQL = f"""
+SELECT {", ".join(RECORD_COLUMNS)}, count(*) AS copies, count(DISTINCT source_file) AS files,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM demographic_feed GROUP BY ALL HAVING count(*) > 1
+"""
+
+
 def latest_per_respondent(rows: DataFrame) -> DataFrame:
     """One row per seqn: the latest arrival (received_at, then source_file).
 
@@ -114,6 +136,10 @@ def run_feed_arrivals_per_file(spark, tables_dir):
     return feed_arrivals_per_file(load_table(spark, tables_dir, "demographic_feed"))
 
 
+def run_feed_resent_records(spark, tables_dir):
+    return feed_resent_records(load_table(spark, tables_dir, "demographic_feed"))
+
+
 def run_late_interviews(spark, tables_dir):
     return late_interviews(load_table(spark, tables_dir, "demographic_feed"))
 
