@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_matches
 from vitalstat.plans import drugs as d
