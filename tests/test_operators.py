@@ -72,3 +72,15 @@ def test_read_null_location_folder(spark, tables):
     want = demo.where(F.col("location").isNull())
     assert nulls.count() == want.count() > 0
     assert nulls.exceptAll(want).count() == 0
+
+
+@pytest.mark.parametrize("preceding", [2, None])
+def test_running_mean_with_null_order_keys_equals_plain_window(spark, preceding):
+    from vitalstat.operators import running_mean
+    # made-up rows: NULL partition and NULL order keys, repeated keys, one-row ranges
+    rows = [(None if i % 7 == 0 else i % 3, None if i % 5 == 0 else i // 2, float(i % 11)) for i in range(60)]
+    df = spark.createDataFrame(rows, "loc int, k long, v double")
+    plain = running_mean(df, "loc", ["k", "v"], "v", "m", preceding)
+    for width in (1, 4, None):
+        bucketed = running_mean(df, "loc", ["k", "v"], "v", "m", preceding, bucket_by="k", bucket_width=width)
+        assert sorted(map(tuple, bucketed.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)

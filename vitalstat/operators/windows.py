@@ -46,14 +46,14 @@ def running_mean(df: DataFrame, partition: str, order: Sequence[str], value: str
     given); the result is the same as the plain window.
     """
     w = Window.partitionBy(partition).orderBy(*order)
+    plain = w.rowsBetween(Window.unboundedPreceding if preceding is None else -preceding, 0)
     if bucket_by is None:
-        frame = w.rowsBetween(Window.unboundedPreceding if preceding is None else -preceding, 0)
-        return df.withColumn(out, F.avg(value).over(frame))
+        return df.withColumn(out, F.avg(value).over(plain))
 
     if bucket_width is None:
         derived = _bucket_width(df, bucket_by, rows_per_bucket)
         if derived is None:
-            return df.withColumn(out, F.lit(None).cast("double"))
+            return df.withColumn(out, F.avg(value).over(plain))
         origin, width = derived
     else:
         origin, width = 0, bucket_width
@@ -74,7 +74,7 @@ def running_mean(df: DataFrame, partition: str, order: Sequence[str], value: str
             F.coalesce(F.sum("_tsum").over(before), F.lit(0.0)).alias("_osum"),
             F.coalesce(F.sum("_tcnt").over(before), F.lit(0)).alias("_ocnt"))
         joined = inner.join(offsets, F.col(partition).eqNullSafe(F.col("_p"))
-                            & (F.col("_bucket") == F.col("_b")))
+                            & F.col("_bucket").eqNullSafe(F.col("_b")))
         mean = (F.col("_sum") + F.col("_osum")) / (F.col("_cnt") + F.col("_ocnt"))
         return joined.select(*cols, mean.alias(out))
 
@@ -90,7 +90,7 @@ def running_mean(df: DataFrame, partition: str, order: Sequence[str], value: str
     tail = keyed.withColumn("_back", F.row_number().over(backwards)).where(F.col("_back") <= preceding)
     sizes = keyed.groupBy(F.col(partition).alias("_p"), F.col("_bucket").alias("_b")).agg(
         F.count(F.lit(1)).alias("_n"))
-    tail = (tail.join(sizes, F.col(partition).eqNullSafe(F.col("_p")) & (F.col("_bucket") == F.col("_b")))
+    tail = (tail.join(sizes, F.col(partition).eqNullSafe(F.col("_p")) & F.col("_bucket").eqNullSafe(F.col("_b")))
             .withColumn("_rn", (F.col("_n") - F.col("_back") + 1).cast("int"))
             .where(F.col("_rn") > preceding))
     edges = head.select(*cols, "_bucket", "_rn").unionByName(tail.select(*cols, "_bucket", "_rn"))
