@@ -1,8 +1,8 @@
 """``foreachBatch`` sinks: full snapshots and keyed upserts, written per batch id.
 
-Both keep a small manifest of the versions they wrote, so the newest version is found
-without listing folders. A replayed batch id rewrites its own folder and never touches the
-versions before it.
+Snapshots keep a small manifest of the versions they wrote, so the newest one is found
+without listing folders. Keyed upserts are an append-only log of changed rows. A replayed
+batch id rewrites its own folder and never touches the batches before it.
 """
 
 from __future__ import annotations
@@ -61,10 +61,11 @@ def read_latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType)
 
 
 class KeyedUpsertSink:
-    """Merges each batch of changed rows into a stored Parquet table by ``key``.
+    """Upserts each batch of changed rows by ``key`` into a table kept as an upsert log.
 
-    The batch's rows replace the stored rows with the same key; the new version is written
-    under the batch id and the previous version is left as it was.
+    A batch writes only its own rows, under its batch id; the stored table is, for every
+    key, the row of the newest batch that wrote it. Writing costs the size of the change,
+    not of the table, and a replayed batch rewrites only its own folder.
     """
 
     def __init__(self, folder: str, key: str):
@@ -72,17 +73,16 @@ class KeyedUpsertSink:
         self.key = key
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = latest_version(spark, self.folder, below=batch_id)
-        merged = batch
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(batch.select(self.key), self.key, "left_anti")
-            merged = kept.unionByName(batch)
-        merged.write.mode("overwrite").parquet(_version_path(self.folder, batch_id))
-        _record(spark, self.folder, batch_id)
-
-
-def read_latest_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The newest version of a table kept by a ``KeyedUpsertSink``; empty when there is none yet."""
-    path = latest_version(spark, folder)
-    return spark.createDataFrame([], schema) if path is None else spark.read.parquet(path)
+        batch.write.mode("overwrite").parquet(f"{self.folder}/log/batch_id={batch_id:012d}")
+
+
+def read_latest_table(spark: SparkSession, folder: str, schema: T.StructType, key: str = "seqn") -> DataFrame:
+    """The table kept by a ``KeyedUpsertSink``: each key's row from the newest batch that wrote it."""
+    try:
+        log = spark.read.parquet(f"{folder}/log")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    columns = [f.name for f in schema.fields]
+    rest = [c for c in columns if c != key]
+    newest = log.groupBy(key).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_row"))
+    return newest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in columns])
