@@ -78,3 +78,20 @@ def test_arrivals_by_day_includes_the_open_day(spark, folders):
             .groupBy(F.date_trunc("day", "received_at").alias("day_start"), "location").count()
             .withColumnRenamed("count", "rows"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_upsert_sink_merges_log_into_stored_table(spark, folders):
+    from vitalstat.streaming.sinks import KeyedUpsertSink, read_latest_table
+    _, work = folders
+    schema = "seqn long, v string"
+    sink = KeyedUpsertSink(work + "/t", "seqn", merge_every=2)
+    # made-up changed rows of five batches
+    batches = [[(1, "a"), (2, "b")], [(2, "b2")], [(3, "c")], [(1, "a2"), (4, "d")], [(3, "c2")]]
+    for i, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, schema), i)
+    table = {r["seqn"]: r["v"] for r in read_latest_table(spark, work + "/t", spark.createDataFrame([], schema).schema).collect()}
+    assert table == {1: "a2", 2: "b2", 3: "c2", 4: "d"}
+    assert os.path.isdir(work + "/t/table/batch_id=000000000003")
+    sink(spark.createDataFrame([(2, "b2")], schema), 1)  # a replayed batch changes nothing
+    again = {r["seqn"]: r["v"] for r in read_latest_table(spark, work + "/t", spark.createDataFrame([], schema).schema).collect()}
+    assert again == table

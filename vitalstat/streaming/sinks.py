@@ -1,8 +1,9 @@
 """``foreachBatch`` sinks: full snapshots and keyed upserts, written per batch id.
 
-Snapshots keep a small manifest of the versions they wrote, so the newest one is found
-without listing folders. Keyed upserts are an append-only log of changed rows. A replayed
-batch id rewrites its own folder and never touches the batches before it.
+Both keep a small manifest of the versions they write, so the newest one is found without
+listing folders. Keyed upserts log each batch's changed rows and merge them into a stored
+table every few batches. A replayed batch id rewrites its own folders and never touches
+the batches before it.
 """
 
 from __future__ import annotations
@@ -26,15 +27,20 @@ def _record(spark: SparkSession, folder: str, batch_id: int) -> None:
     row.coalesce(1).write.mode("append").parquet(f"{folder}/{MANIFEST}")
 
 
-def latest_version(spark: SparkSession, folder: str, below: int | None = None) -> str | None:
-    """Path of the newest version written to ``folder`` (optionally before batch ``below``)."""
+def latest_batch(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
+    """Batch id of the newest version recorded in ``folder`` (optionally before batch ``below``)."""
     try:
         manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
     except AnalysisException:
         return None
     if below is not None:
         manifest = manifest.where(F.col("batch_id") < below)
-    newest = manifest.agg(F.max("batch_id")).first()[0]
+    return manifest.agg(F.max("batch_id")).first()[0]
+
+
+def latest_version(spark: SparkSession, folder: str, below: int | None = None) -> str | None:
+    """Path of the newest version written to ``folder`` (optionally before batch ``below``)."""
+    newest = latest_batch(spark, folder, below)
     return None if newest is None else _version_path(folder, newest)
 
 
@@ -61,28 +67,54 @@ def read_latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType)
 
 
 class KeyedUpsertSink:
-    """Upserts each batch of changed rows by ``key`` into a table kept as an upsert log.
+    """Merges each batch of changed rows into a stored table by ``key``, newer rows winning.
 
-    A batch writes only its own rows, under its batch id; the stored table is, for every
-    key, the row of the newest batch that wrote it. Writing costs the size of the change,
-    not of the table, and a replayed batch rewrites only its own folder.
+    A batch first appends only its own rows to a log, under its batch id, so writing costs
+    the size of the change. Every ``merge_every`` batches the log since the last stored table
+    is merged into it and the merged table is written as a new version; readers take the
+    newest stored table plus the batches logged after it. A replayed batch rewrites only its
+    own folders.
     """
 
-    def __init__(self, folder: str, key: str):
+    def __init__(self, folder: str, key: str, merge_every: int = 4):
         self.folder = folder
         self.key = key
+        self.merge_every = merge_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.folder}/log/batch_id={batch_id:012d}")
+        if (batch_id + 1) % self.merge_every == 0:
+            spark = batch.sparkSession
+            merged = read_latest_table(spark, self.folder, batch.schema, self.key, upto=batch_id)
+            merged.write.mode("overwrite").parquet(_version_path(f"{self.folder}/table", batch_id))
+            _record(spark, f"{self.folder}/table", batch_id)
+
 
+def read_latest_table(spark: SparkSession, folder: str, schema: T.StructType, key: str = "seqn",
+                      upto: int | None = None) -> DataFrame:
+    """The table kept by a ``KeyedUpsertSink`` (as of batch ``upto`` when given).
 
-def read_latest_table(spark: SparkSession, folder: str, schema: T.StructType, key: str = "seqn") -> DataFrame:
-    """The table kept by a ``KeyedUpsertSink``: each key's row from the newest batch that wrote it."""
+    Every key's row comes from the newest of: the last stored table, then each logged batch.
+    """
+    columns = [f.name for f in schema.fields]
+    below = None if upto is None else upto + 1
+    base_id = latest_batch(spark, f"{folder}/table", below)
+    parts = []
+    if base_id is not None:
+        base = spark.read.parquet(_version_path(f"{folder}/table", base_id))
+        parts.append(base.select(*columns, F.lit(base_id).cast("long").alias("batch_id")))
     try:
         log = spark.read.parquet(f"{folder}/log")
+        if base_id is not None:
+            log = log.where(F.col("batch_id") > base_id)
+        if upto is not None:
+            log = log.where(F.col("batch_id") <= upto)
+        parts.append(log.select(*columns, F.col("batch_id").cast("long")))
     except AnalysisException:
+        pass
+    if not parts:
         return spark.createDataFrame([], schema)
-    columns = [f.name for f in schema.fields]
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     rest = [c for c in columns if c != key]
-    newest = log.groupBy(key).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_row"))
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_row"))
     return newest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in columns])
