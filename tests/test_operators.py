@@ -84,3 +84,37 @@ def test_running_mean_with_null_order_keys_equals_plain_window(spark, preceding)
     for width in (1, 4, None):
         bucketed = running_mean(df, "loc", ["k", "v"], "v", "m", preceding, bucket_by="k", bucket_width=width)
         assert sorted(map(tuple, bucketed.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def _hot_rows(spark):
+    # made-up rows: seqn 500 holds a third of all rows, with repeated and NULL amounts
+    rows = []
+    for i in range(600):
+        seqn = 500 if i % 3 == 0 else i
+        amount = None if i % 17 == 0 else float((i * 37) % 101) - 20.0
+        rows.append((seqn, None if i % 11 == 0 else 1 + i % 2, amount))
+    return spark.createDataFrame(rows, "seqn long, loc int, v double")
+
+
+@pytest.mark.parametrize("preceding", [3, 2, None])
+def test_running_mean_splits_a_hot_id_and_equals_plain_window(spark, preceding):
+    from vitalstat.operators import running_mean
+    df = _hot_rows(spark)
+    plain = running_mean(df, "loc", ["seqn", "v"], "v", "m", preceding)
+    split = running_mean(df, "loc", ["seqn", "v"], "v", "m", preceding, bucket_by="seqn", rows_per_bucket=16)
+    key = lambda r: (r[0], r[1] if r[1] is not None else -1, r[2] if r[2] is not None else -1e9, r[3] or 0.0)
+    got, want = sorted(map(tuple, split.collect()), key=key), sorted(map(tuple, plain.collect()), key=key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3] and (g[3] is None) == (w[3] is None)
+        assert g[3] is None or abs(g[3] - w[3]) <= 1e-9 * max(1.0, abs(w[3]))
+
+
+def test_hot_id_spans_several_ranges(spark):
+    from vitalstat.operators.windows import _layout, range_buckets
+    df = _hot_rows(spark)
+    origin, width, hot = _layout(df, "seqn", 16)
+    assert 500 in hot
+    buckets = range_buckets(df, "seqn", ["seqn", "v"], origin, width, hot, 16)
+    subs = {r[0] for r in buckets.where("seqn = 500").select("_bucket.sub").distinct().collect()}
+    assert len(subs) > 4

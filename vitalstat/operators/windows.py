@@ -11,6 +11,12 @@ monotone bucketing column and runs the window inside each range, in parallel:
 * cumulative frames: a prefix sum over per-range totals gives each range its offset.
 
 The edge table and the range totals hold a few rows per range, not per input row.
+
+A single id can also hold a large share of the rows. Ids holding more than a range's worth
+of rows are found by a frequent-items sketch in the same pass that sizes the ranges; each
+such id gets its own ranges, split at approximate quantiles of the second ordering column.
+A range is then the triple (id range, segment, sub-range), which sorts the same way as the
+rows it holds.
 """
 
 from __future__ import annotations
@@ -23,14 +29,57 @@ from pyspark.sql import functions as F
 
 # Target number of rows per bucket when the bucket width is derived from the data.
 ROWS_PER_BUCKET = 1 << 20
+# Most frequent ids checked for holding more than a bucket's worth of rows.
+HOT_CANDIDATES = 64
+# Most sub-ranges one hot id is split into.
+HOT_SPLIT_MAX = 1024
 
 
-def _bucket_width(df: DataFrame, bucket_by: str, rows_per_bucket: int) -> tuple[int, int] | None:
-    lo, hi, n = df.agg(F.min(bucket_by), F.max(bucket_by), F.count(bucket_by)).first()
+def _layout(df: DataFrame, bucket_by: str, rows_per_bucket: int):
+    """(origin, width, {hot id: estimated rows}) from one pass over ``bucket_by``, or None."""
+    top = F.expr(f"approx_top_k(`{bucket_by}`, {HOT_CANDIDATES}, 4096)")
+    lo, hi, n, heavy = df.agg(F.min(bucket_by), F.max(bucket_by), F.count(bucket_by), top).first()
     if not n:
         return None
     span = int(hi) - int(lo) + 1
-    return int(lo), max(1, math.ceil(span * rows_per_bucket / n))
+    hot = {t["item"]: t["count"] for t in heavy or [] if t["item"] is not None and t["count"] > rows_per_bucket}
+    return int(lo), max(1, math.ceil(span * rows_per_bucket / n)), hot
+
+
+def range_buckets(df: DataFrame, bucket_by: str, order: Sequence[str], origin: int, width: int,
+                  hot: dict | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``_bucket``: a struct that never decreases along ``order`` (which starts with ``bucket_by``).
+
+    ``major`` is the ``bucket_by`` range; within a range, the rows of each hot id form their
+    own ``segment``, split into ``sub`` ranges of the next ordering column.
+    """
+    major = F.floor((F.col(bucket_by).cast("decimal(38,0)") - F.lit(origin)) / F.lit(width)).cast("long")
+    keyed = df.withColumn("_major", major)
+    if not hot or len(order) < 2 or order[0] != bucket_by:
+        bucket = F.struct(F.col("_major").alias("major"), F.lit(0).alias("segment"), F.lit(0).alias("sub"))
+        return keyed.withColumn("_bucket", bucket).drop("_major")
+    second = order[1]
+    id_type = df.schema[bucket_by].dataType.simpleString()
+    value_type = df.schema[second].dataType.simpleString()
+    parts = min(HOT_SPLIT_MAX, max(2, math.ceil(max(hot.values()) / rows_per_bucket)))
+    probs = [i / parts for i in range(1, parts)]
+    found = (df.where(F.col(bucket_by).isin(list(hot))).groupBy(bucket_by)
+             .agg(F.percentile_approx(second, probs, 10_000).alias("_bounds")).collect())
+    bounds = {r[0]: sorted(set(r[1] or [])) for r in found}
+    by_major: dict[int, list] = {}
+    for v in bounds:
+        by_major.setdefault((int(v) - origin) // width, []).append(v)
+    spark = df.sparkSession
+    hot_ids = spark.createDataFrame([(v, b) for v, b in bounds.items()], f"_hv {id_type}, _bounds array<{value_type}>")
+    majors = spark.createDataFrame([(m, sorted(vs)) for m, vs in by_major.items()], f"_hm long, _hots array<{id_type}>")
+    keyed = (keyed.join(F.broadcast(hot_ids), F.col(bucket_by) == F.col("_hv"), "left")
+             .join(F.broadcast(majors), F.col("_major") == F.col("_hm"), "left"))
+    hots = F.coalesce(F.col("_hots"), F.array().cast(f"array<{id_type}>"))
+    is_hot = F.col("_hv").isNotNull()
+    segment = F.size(F.filter(hots, lambda h: h < F.col(bucket_by))) * 2 + is_hot.cast("int")
+    sub = F.when(is_hot, F.size(F.filter("_bounds", lambda x: x <= F.col(second)))).otherwise(F.lit(0))
+    bucket = F.struct(F.col("_major").alias("major"), segment.alias("segment"), sub.alias("sub"))
+    return keyed.withColumn("_bucket", bucket).drop("_major", "_hv", "_bounds", "_hm", "_hots")
 
 
 def running_mean(df: DataFrame, partition: str, order: Sequence[str], value: str, out: str,
@@ -43,7 +92,8 @@ def running_mean(df: DataFrame, partition: str, order: Sequence[str], value: str
     partition). ``preceding=None`` averages from the first row of the partition. With
     ``bucket_by`` (an integer column that never decreases along ``order``), the work is
     spread over ranges of that column of ``bucket_width`` (derived from the data when not
-    given); the result is the same as the plain window.
+    given, together with the split of ids holding more than ``rows_per_bucket`` rows); the
+    result is the same as the plain window.
     """
     w = Window.partitionBy(partition).orderBy(*order)
     plain = w.rowsBetween(Window.unboundedPreceding if preceding is None else -preceding, 0)
@@ -51,15 +101,14 @@ def running_mean(df: DataFrame, partition: str, order: Sequence[str], value: str
         return df.withColumn(out, F.avg(value).over(plain))
 
     if bucket_width is None:
-        derived = _bucket_width(df, bucket_by, rows_per_bucket)
-        if derived is None:
+        layout = _layout(df, bucket_by, rows_per_bucket)
+        if layout is None:
             return df.withColumn(out, F.avg(value).over(plain))
-        origin, width = derived
+        origin, width, hot = layout
     else:
-        origin, width = 0, bucket_width
+        origin, width, hot = 0, bucket_width, {}
     cols = df.columns
-    bucket = F.floor((F.col(bucket_by).cast("decimal(38,0)") - F.lit(origin)) / F.lit(width))
-    keyed = df.withColumn("_bucket", bucket.cast("long"))
+    keyed = range_buckets(df, bucket_by, order, origin, width, hot, rows_per_bucket)
     wb = Window.partitionBy(partition, "_bucket").orderBy(*order)
 
     if preceding is None:
@@ -75,8 +124,9 @@ def running_mean(df: DataFrame, partition: str, order: Sequence[str], value: str
             F.coalesce(F.sum("_tcnt").over(before), F.lit(0)).alias("_ocnt"))
         joined = inner.join(offsets, F.col(partition).eqNullSafe(F.col("_p"))
                             & F.col("_bucket").eqNullSafe(F.col("_b")))
-        mean = (F.col("_sum") + F.col("_osum")) / (F.col("_cnt") + F.col("_ocnt"))
-        return joined.select(*cols, mean.alias(out))
+        total = F.coalesce(F.col("_sum"), F.lit(0.0)) + F.col("_osum")
+        count = F.col("_cnt") + F.col("_ocnt")
+        return joined.select(*cols, F.when(count > 0, total / count).alias(out))
 
     # Settled rows: every row after the first ``preceding`` of its range, averaged in-range.
     ranked = (keyed.withColumn("_rn", F.row_number().over(wb))
