@@ -1,5 +1,5 @@
-"""Drug mentions: frequencies by location, diet-independent prevalence, co-occurrence and
-approximate summaries.
+"""Drug mentions: frequencies by location and age band, prevalence, co-occurrence, name
+variants and approximate summaries.
 
 Joins to ``demographic`` use the numeric reading of the medication ``seqn``. Medication
 rows are joined before their lists are exploded, so the shuffle carries one row per list,

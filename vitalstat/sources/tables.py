@@ -1,4 +1,4 @@
-"""Loading the survey tables from a folder, and per-run output folders."""
+"""Loading the survey tables from a folder, per-run output folders and lineage cuts."""
 
 from __future__ import annotations
 
