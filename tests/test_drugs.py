@@ -39,3 +39,37 @@ def test_against_reference_sql(spark, tables, scale, name, ordered):
 def test_drug_name_variants(spark, tables, scale):
     folder = tables[scale]
     assert_matches(d.drug_name_variants(load_table(spark, folder, "medications")), folder, d.DRUG_NAME_VARIANTS_SQL)
+
+
+def test_analyses_reuse_the_mention_table(spark, tables, tmp_path):
+    from vitalstat.plans import diet as dt
+    from vitalstat.plans import side_effects as se
+    folder = tables["odd"]
+    t = {n: load_table(spark, folder, n) for n in ("medications", "demographic", "age_ranges", "questionnaire",
+                                                    "diet", "side_effects")}
+    path = str(tmp_path / "mentions")
+    d.drug_mentions(t["medications"]).write.parquet(path)
+    mentions = spark.read.parquet(path)
+    builds = [
+        lambda m: d.drug_mentions_by_location(m, t["demographic"]),
+        lambda m: d.drug_frequency_by_location_upper(m, t["demographic"]),
+        lambda m: d.drug_frequency_by_location_clean(m, t["demographic"]),
+        lambda m: d.drug_users_by_location(m, t["demographic"]),
+        lambda m: d.drug_mentions_by_age_band(m, t["demographic"], t["age_ranges"]),
+        lambda m: d.polypharmacy_by_age_band(m, t["demographic"], t["age_ranges"]),
+        lambda m: d.unknown_drugs(m, t["side_effects"]),
+        lambda m: d.drug_pair_cooccurrence(m),
+        lambda m: dt.drug_frequency_by_diet(m, t["questionnaire"], clean=True),
+        lambda m: dt.nutrient_intake_by_drug(m, t["diet"]),
+        lambda m: dt.junk_food_severity_by_drug(m, t["questionnaire"], 30),
+        lambda m: se.side_effects_per_respondent(m, t["side_effects"]),
+        lambda m: se.side_effect_exposure_by_location(m, t["side_effects"], t["demographic"]),
+    ]
+    from tests.compare import _key, _same
+    for build in builds:
+        from_lists, from_table = build(t["medications"]), build(mentions)
+        assert from_lists.columns == from_table.columns
+        a = sorted(map(tuple, from_lists.collect()), key=_key)
+        b = sorted(map(tuple, from_table.collect()), key=_key)
+        assert len(a) == len(b)
+        assert all(all(_same(x, y, 1e-9) for x, y in zip(r, q)) for r, q in zip(a, b))

@@ -13,16 +13,31 @@ from vitalstat.functions.keys import numeric_seqn, plain_seqn
 from vitalstat.functions.tokens import clean_token, split_list
 
 
+def medication_lists(medications: DataFrame) -> DataFrame:
+    """``seqn`` with the drug list of every row that has one.
+
+    Also accepts a materialised mention table (``seqn``, ``drug_name``), which is passed
+    on as it is, so the drug analyses can reuse it instead of splitting the lists again.
+    """
+    if "drug_names" not in medications.columns and "drug_name" in medications.columns:
+        return medications.select("seqn", "drug_name")
+    return medications.select("seqn", "drug_names").where(F.col("drug_names").isNotNull())
+
+
 def explode_mentions(df: DataFrame, names: str = "drug_names", *, out: str = "drug_name",
                      clean: bool = False, upper: bool = False, sep: str = ";") -> DataFrame:
     """One row per token of ``df[names]``, other columns carried along.
 
     Rows with a NULL list yield nothing. ``upper`` upper-cases the list first (full Unicode);
     ``clean`` trims spaces and one final full stop from each token and drops empty ones.
+    Rows that already hold one token in ``out`` (a mention table) are not split again.
     """
-    text = F.upper(F.col(names)) if upper else F.col(names)
-    keep = [c for c in df.columns if c != names]
-    exploded = df.where(F.col(names).isNotNull()).select(*keep, F.explode(split_list(text, sep)).alias(out))
+    if names not in df.columns and out in df.columns:
+        exploded = df.withColumn(out, F.upper(F.col(out))) if upper else df
+    else:
+        text = F.upper(F.col(names)) if upper else F.col(names)
+        keep = [c for c in df.columns if c != names]
+        exploded = df.where(F.col(names).isNotNull()).select(*keep, F.explode(split_list(text, sep)).alias(out))
     if clean:
         exploded = exploded.withColumn(out, clean_token(out)).where(F.col(out) != F.lit(""))
     return exploded

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitalstat.functions.keys import numeric_seqn, plain_seqn, seqn_text
 from vitalstat.functions.labels import NON_VEGAN, VEGAN, severity_level
 from vitalstat.operators.bands import join_bands
-from vitalstat.operators.mentions import explode_mentions
+from vitalstat.operators.mentions import explode_mentions, medication_lists
 from vitalstat.operators.topk import top_k
 from vitalstat.plans._sql import mentions_cte, numeric_key, severity
 from vitalstat.schemas import NUTRIENTS
@@ -47,8 +47,7 @@ def _weighted_means(weight: Column | None = None) -> list[Column]:
 
 
 def _lists(medications: DataFrame) -> DataFrame:
-    return (medications.select("seqn", "drug_names")
-            .where(F.col("drug_names").isNotNull() & F.col("seqn").isNotNull()))
+    return medication_lists(medications).where(F.col("seqn").isNotNull())
 
 
 def _nutrient_avgs_sql(prefix: str = "") -> str:

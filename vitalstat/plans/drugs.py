@@ -17,7 +17,7 @@ from vitalstat.functions.tokens import clean_token, split_list
 from vitalstat.operators.bands import join_bands
 from vitalstat.operators.components import connected_components
 from vitalstat.operators.crosstab import crosstab_counts, pivot_observed
-from vitalstat.operators.mentions import explode_mentions, link_numeric
+from vitalstat.operators.mentions import explode_mentions, link_numeric, medication_lists
 from vitalstat.plans._sql import clean, mentions_cte, numeric_key
 from vitalstat.schemas import LOCATIONS
 from vitalstat.sources.files import write_table
@@ -25,7 +25,7 @@ from vitalstat.sources.tables import cut_lineage, load_table, run_folder
 
 
 def _lists(medications: DataFrame) -> DataFrame:
-    return medications.select("seqn", "drug_names").where(F.col("drug_names").isNotNull())
+    return medication_lists(medications)
 
 
 def linked_mentions(medications: DataFrame, demographic: DataFrame, columns: list[str], *,
@@ -271,7 +271,8 @@ def drug_cooccurrence_components(medications: DataFrame) -> DataFrame:
     same components with one edge per token. The lists are reduced once to their distinct
     (token, least token) links, checkpointed, and the graph rounds run on that small table.
     """
-    lists = (_lists(medications).select(_distinct_nonempty_tokens().alias("tokens"))
+    lists = (medications.where(F.col("drug_names").isNotNull())
+             .select(_distinct_nonempty_tokens().alias("tokens"))
              .where(F.size("tokens") > 0))
     links = cut_lineage(lists.select(F.explode("tokens").alias("node"), F.array_min("tokens").alias("root"))
                         .distinct())
@@ -317,7 +318,10 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
 
 
 def run_drug_mentions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Materialize the mention table as Parquet for reuse and return it as written."""
+    """Materialize the mention table as Parquet and return it as written.
+
+    Every mention-based analysis accepts this table in place of the medication rows.
+    """
     (meds,) = _tables(spark, tables_dir, "medications")
     path = out or run_folder(spark, "drug_mentions")
     write_table(drug_mentions(meds), path)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstat.functions.tokens import clean_token, split_list
-from vitalstat.operators.mentions import explode_mentions, link_numeric
+from vitalstat.operators.mentions import explode_mentions, link_numeric, medication_lists
 from vitalstat.plans._sql import clean, mentions_cte, numeric_key
 from vitalstat.sources.files import write_csv
 from vitalstat.sources.tables import load_table, run_folder
@@ -117,7 +117,7 @@ def side_effects_per_respondent(medications: DataFrame, side_effects: DataFrame)
 
     Mentions are reduced to distinct (seqn, token) before meeting the catalogue.
     """
-    held = (explode_mentions(medications.select("seqn", "drug_names").where(F.col("seqn").isNotNull()))
+    held = (explode_mentions(medication_lists(medications).where(F.col("seqn").isNotNull()))
             .select("seqn", "drug_name").distinct())
     exposed = held.join(_catalogue_effects(side_effects), F.lower("drug_name") == F.col("_key"))
     return exposed.groupBy("seqn").agg(F.count_distinct("drug_name").alias("drugs"),
@@ -135,7 +135,7 @@ WHERE m.seqn IS NOT NULL GROUP BY m.seqn
 def side_effect_exposure_by_location(medications: DataFrame, side_effects: DataFrame,
                                      demographic: DataFrame) -> DataFrame:
     """Distinct respondents exposed to each effect, per respondent location."""
-    linked = link_numeric(medications.select("seqn", "drug_names"), demographic, ["location"])
+    linked = link_numeric(medication_lists(medications), demographic, ["location"])
     held = (explode_mentions(linked).select("respondent", "location", F.lower("drug_name").alias("_token"))
             .distinct())
     exposed = held.join(_catalogue_effects(side_effects), F.col("_token") == F.col("_key"))
