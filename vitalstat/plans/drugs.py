@@ -320,7 +320,8 @@ def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
 def run_drug_mentions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Materialize the mention table as Parquet and return it as written.
 
-    Every mention-based analysis accepts this table in place of the medication rows.
+    The mention-based analyses (all but the co-occurrence components, which need whole
+    lists) accept this table in place of the medication rows.
     """
     (meds,) = _tables(spark, tables_dir, "medications")
     path = out or run_folder(spark, "drug_mentions")
