@@ -118,3 +118,14 @@ def test_hot_id_spans_several_ranges(spark):
     buckets = range_buckets(df, "seqn", ["seqn", "v"], origin, width, hot, 16)
     subs = {r[0] for r in buckets.where("seqn = 500").select("_bucket.sub").distinct().collect()}
     assert len(subs) > 4
+
+
+def test_spread_only_when_a_scan_has_fewer_splits_than_cores(spark, tables):
+    from vitalstat.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    meds = load_table(spark, tables["sf0.01"], "medications")
+    assert meds.rdd.getNumPartitions() >= cores
+    demo = load_table(spark, tables["sf0.01"], "demographic")
+    assert "RoundRobinPartitioning" not in _plan(demo)
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
