@@ -152,8 +152,10 @@ class Bpe(dict):
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-# One per Python worker, so that words learnt in one task serve the next.
-_codec = functools.lru_cache(maxsize=1)(Bpe)
+@functools.lru_cache(maxsize=1)
+def _codec(vocabulary_json: str) -> Bpe:
+    """One per Python worker, so that words learnt in one task serve the next."""
+    return Bpe(vocabulary_json)
 
 
 def vocabulary_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
