@@ -24,7 +24,7 @@ FEATURES = 1 << 14
 UNDETERMINED = "und"
 _ROWS_AT_ONCE = 128
 #: Training texts of one length (within a factor of two) that are needed to know how far is too far.
-_LENGTH_SAMPLE = 60
+_LENGTH_SAMPLE = 40
 
 # Letters are told apart without case; bytes of other scripts stand for themselves, and
 # everything that is no letter counts as a space.
@@ -96,7 +96,7 @@ def _clusters(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
-def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 250, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of ``labelled``.
 
     At most about ``per_language`` texts of each language are used, spread evenly over the rows
