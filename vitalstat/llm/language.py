@@ -96,7 +96,7 @@ def _clusters(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
-def train(labelled: DataFrame, per_language: int = 250, clusters: int = 4, slack: float = 0.5) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 250, clusters: int = 4, slack: float = 0.3) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of ``labelled``.
 
     At most about ``per_language`` texts of each language are used, spread evenly over the rows

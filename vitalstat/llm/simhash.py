@@ -29,6 +29,8 @@ from vitalstat.operators.components import connected_components
 BLOCK_ROWS = 200_000
 #: Up to so many fingerprints are compared pair by pair, larger groups by a search.
 _SMALL_RUN = 16
+#: Bytes of text whose shingle hashes are taken apart at once; each bit takes a few bytes then.
+_BITS_SLICE = 512 << 10
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -51,7 +53,7 @@ def _fingerprints(shingle: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=_BITS_SLICE):
                 words = Words(part.column("text"))
                 data, starts, ends = words.spaced()
                 text = _LOWER[data].tobytes()
