@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalstat.llm.texts import load
+from vitalstat.llm.texts import load, slices
 
 
 def _common_prefix(a: bytes, b: bytes) -> int:
@@ -107,7 +107,7 @@ def _owner_rows(greatest: bool):
         yield from emit(list(trie.values()))
 
     def run_unsorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "body", 8 << 20)):
             order = np.lexsort([np.asarray(batch.column("hash")), np.asarray(batch.column("length"))])
             yield from run(iter([batch.take(pa.array(order))]))
 
