@@ -54,3 +54,8 @@ def test_severity_level_bounds_are_inclusive(spark, mean, label):
 def test_zero_filled(spark):
     rows = spark.createDataFrame([(None,), (float("nan"),), (-2.5,)], "v double")
     assert [r[0] for r in rows.select(zero_filled("v")).collect()] == [0.0, 0.0, -2.5]
+
+
+def test_id_before_a_line_break_is_no_number(spark):
+    assert _one(spark, numeric_seqn, "123\n") is None
+    assert _one(spark, plain_seqn, "123\n") is None

@@ -23,31 +23,27 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_bucketed_band_join_equals_broadcast_join(spark, tables, scale):
+def test_band_join_equals_plain_range_join(spark, tables, scale):
     demo = load_table(spark, tables[scale], "demographic").select("seqn", "age")
     bands = load_table(spark, tables[scale], "age_ranges")
-    broadcast = join_bands(demo, bands, "age")
-    bucketed = join_bands(demo, bands, "age", broadcast_rows=0)
-    assert "BroadcastNestedLoopJoin" not in _plan(bucketed)
-    assert _rows(broadcast.select("seqn", "age", "age_range")) == _rows(bucketed.select("seqn", "age", "age_range"))
+    plain = demo.join(bands, F.col("age").between(F.col("min_age"), F.col("max_age")))
+    got = join_bands(demo, bands, "age")
+    assert got.columns == ["seqn", "age", "age_range"]
+    assert _rows(got) == _rows(plain.select("seqn", "age", "age_range"))
 
 
 def test_band_join_repeats_rows_in_overlapping_bands(spark):
     # made-up overlapping bands
     bands = spark.createDataFrame([("a", 0, 10), ("b", 5, 20), ("c", 30, 40)], "age_range string, min_age int, max_age int")
     people = spark.createDataFrame([(1, 7), (2, 25), (3, None), (4, 40)], "seqn int, age int")
-    for limit in (100, 0):
-        got = _rows(join_bands(people, bands, "age", broadcast_rows=limit).select("seqn", "age_range"))
-        assert got == [(1, "a"), (1, "b"), (4, "c")]
+    assert _rows(join_bands(people, bands, "age").select("seqn", "age_range")) == [(1, "a"), (1, "b"), (4, "c")]
 
 
-def test_pivot_observed_names_null_and_caps_values(spark):
+def test_pivot_observed_names_null(spark):
     long = spark.createDataFrame([("x", None, 2), ("x", 1, 3), ("y", 7, 1)], "k string, location int, n long")
     wide = pivot_observed(long, ["k"], "location", "n")
     assert wide.columns == ["k", "location_null", "location_1", "location_7"]
     assert _rows(wide) == [("x", 2, 3, None), ("y", None, None, 1)]
-    with pytest.raises(ValueError):
-        pivot_observed(long, ["k"], "location", "n", max_values=2)
 
 
 def test_crosstab_counts_keep_rows_of_other_values(spark):
@@ -120,12 +116,43 @@ def test_hot_id_spans_several_ranges(spark):
     assert len(subs) > 4
 
 
-def test_spread_only_when_a_scan_has_fewer_splits_than_cores(spark, tables):
-    from vitalstat.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    meds = load_table(spark, tables["sf0.01"], "medications")
-    assert meds.rdd.getNumPartitions() >= cores
-    demo = load_table(spark, tables["sf0.01"], "demographic")
-    assert "RoundRobinPartitioning" not in _plan(demo)
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
+def test_read_location_without_rows(spark):
+    # made-up respondents, none of them in location 3
+    from vitalstat.schemas import DEMOGRAPHIC
+    rows = spark.createDataFrame([(1, 2, 1, 3, 5.0, 40)], DEMOGRAPHIC)
+    out = os.path.join(tempfile.mkdtemp(prefix="vitalstat-export-"), "export")
+    exports.export_by_location(spark, rows, out)
+    assert exports.read_location_partition(spark, out, 3).count() == 0
+    assert exports.read_location_partition(spark, out, 1).count() == 1
+
+
+def test_text_csv_keeps_line_breaks_and_marker_text(spark):
+    # made-up drug lists with characters that CSV treats specially
+    from vitalstat.schemas import MEDICATIONS
+    from vitalstat.sources.files import write_csv
+    texts = ["a\nb", "\\N", "", None, '"x", y\r\n', "%0A", "back\\slash\\", " pad "]
+    rows = spark.createDataFrame([(str(i), i, t) for i, t in enumerate(texts)], MEDICATIONS)
+    out = os.path.join(tempfile.mkdtemp(prefix="vitalstat-csv-"), "medications")
+    write_csv(rows, out, null_value=exports.NULL_MARKER)
+    assert _rows(exports.run_ingest_medications_csv(spark, out)) == _rows(rows)
+
+
+def test_jobs_read_csv_folders_and_bands_by_position(spark, tables):
+    from vitalstat.plans import demographics
+    from vitalstat.sources.files import write_csv
+    folder = tempfile.mkdtemp(prefix="vitalstat-csv-")
+    write_csv(load_table(spark, tables["sf0.001"], "demographic"), f"{folder}/demographic.csv")
+    write_csv(load_table(spark, tables["sf0.001"], "age_ranges").toDF("ageRange", "min", "max"), f"{folder}/bands")
+    got = demographics.run_age_range_by_location(spark, folder, bands_csv=f"{folder}/bands")
+    assert _rows(got) == _rows(demographics.run_age_range_by_location(spark, tables["sf0.001"]))
+
+
+def test_unreadable_stream_log_is_an_error(spark):
+    from vitalstat.streaming.sinks import read_latest_table
+    folder = tempfile.mkdtemp(prefix="vitalstat-log-")
+    assert read_latest_table(spark, folder, spark.range(0).toDF("seqn").schema).count() == 0
+    os.makedirs(f"{folder}/log/batch_id=000000000000")
+    with open(f"{folder}/log/batch_id=000000000000/part-0.parquet", "wb") as file:
+        file.write(b"damaged on purpose")
+    with pytest.raises(Exception):
+        read_latest_table(spark, folder, spark.range(0).toDF("seqn").schema).count()

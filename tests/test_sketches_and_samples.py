@@ -11,7 +11,7 @@ from vitalstat.sources.tables import load_table
 SCALES = ["sf0.01", "odd"]
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", [*SCALES, "sf0.1"])
 def test_approx_respondents_by_drug_within_bounds(spark, tables, scale):
     meds = load_table(spark, tables[scale], "medications")
     exact = (drugs.drug_mentions(meds).where(F.col("seqn").isNotNull())
@@ -83,3 +83,10 @@ def test_sample_fractions_per_location(spark, tables):
     sample = demographics.sample_respondents_by_location(demo, {1: 1.0, None: 0.0})
     assert sample.where(F.col("location") != 1).count() == 0
     assert sample.count() == demo.where(F.col("location") == 1).count()
+
+
+def test_top_drugs_of_equally_rare_names(spark):
+    # made-up lists: no name is frequent
+    meds = spark.range(30_000).select(F.col("id").cast("string").alias("seqn"), F.lit(1).alias("medicine_count"),
+                                      F.concat(F.lit("DRUG"), "id").alias("drug_names"))
+    assert drugs.approx_top_drugs(meds).count() == 20

@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMERIC_TEXT = r"^[0-9]+(\.[0-9]+)?$"
-PLAIN_DECIMAL = r"^(0|-?[1-9][0-9]*)$"
+NUMERIC_TEXT = r"^[0-9]+(\.[0-9]+)?\z"
+PLAIN_DECIMAL = r"^(0|-?[1-9][0-9]*)\z"
 
 
 def _col(c: Column | str) -> Column:

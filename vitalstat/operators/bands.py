@@ -5,26 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest band table that is broadcast; the row count is checked before every join.
-BROADCAST_BANDS = 100_000
-
 
 def join_bands(df: DataFrame, bands: DataFrame, value: str, *, lo: str = "min_age",
-               hi: str = "max_age", broadcast_rows: int = BROADCAST_BANDS) -> DataFrame:
+               hi: str = "max_age") -> DataFrame:
     """Pair each row with every band where ``lo <= value <= hi`` (inner join).
 
-    NULL values and values in no band drop out; overlapping bands repeat a row. A band table
-    of at most ``broadcast_rows`` rows is broadcast, so the large side is never shuffled. A
-    larger one is joined on value buckets: each band is repeated once per bucket it spans,
-    which keeps the join an equi-join on the bucket with a range filter after it.
+    NULL values and values in no band drop out; overlapping bands repeat a row. Only the
+    distinct values meet the bands in a range join; the rows then join on the value itself. A
+    stream has no distinct values to start from, so its rows meet the bands directly.
     """
     in_band = (F.col(value) >= F.col(lo)) & (F.col(value) <= F.col(hi))
-    n_bands = bands.count()
-    if n_bands <= broadcast_rows:
-        return df.join(F.broadcast(bands), in_band).drop(lo, hi)
-    widths = bands.agg(F.max(F.col(hi).cast("long") - F.col(lo).cast("long") + 1)).first()[0]
-    width = max(1, int(widths or 1))
-    spread = bands.withColumn("_bucket", F.explode(F.sequence(
-        F.floor(F.col(lo) / width).cast("long"), F.floor(F.col(hi) / width).cast("long"))))
-    keyed = df.withColumn("_bucket", F.floor(F.col(value) / width).cast("long"))
-    return keyed.join(spread, "_bucket").where(in_band).drop("_bucket", lo, hi)
+    if df.isStreaming:
+        return df.join(bands, in_band).drop(lo, hi)
+    placed = df.select(value).distinct().join(bands, in_band).drop(lo, hi)
+    return df.join(placed, value).select(*df.columns, *(c for c in placed.columns if c != value))

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from vitalstat.sources.tables import cut_lineage
 
-MAX_ROUNDS = 100
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -51,19 +49,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         label: str = "component", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         label: str = "component") -> DataFrame:
     """Label every node with the least node of its connected component.
 
     ``nodes`` has a column ``node``; ``edges`` has columns ``src`` and ``dst`` of the same
     type (either direction). Nodes without edges are their own component.
     """
     current = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         current = cut_lineage(_small_star(_large_star(current)))
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = current.select(F.greatest("src", "dst").alias(node), F.least("src", "dst").alias("_parent"))
     return (nodes.select(node).distinct().join(parent, node, "left")
             .select(node, F.coalesce(F.col("_parent"), F.col(node)).alias(label)))

@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most categories a pivot turns into columns (as Spark's spark.sql.pivotMaxValues).
-PIVOT_MAX_VALUES = 10_000
-
 
 def crosstab_counts(df: DataFrame, keys: Sequence[str], column: str, values: Sequence,
                     prefix: str = "location_", weight: str | None = None) -> DataFrame:
@@ -28,16 +25,13 @@ def crosstab_counts(df: DataFrame, keys: Sequence[str], column: str, values: Seq
 
 
 def pivot_observed(long_df: DataFrame, keys: Sequence[str], column: str, value: str,
-                   prefix: str = "location_", max_values: int = PIVOT_MAX_VALUES) -> DataFrame:
+                   prefix: str = "location_") -> DataFrame:
     """Pivot a long table into one column per observed value of ``column``; empty cells are NULL.
 
-    The distinct values are collected to name the columns (at most ``max_values``), so the
-    input should already be aggregated to one row per key and value. Columns are ordered by
+    The distinct values are collected to name the columns, so the input should already be aggregated to one row per key and value. Columns are ordered by
     value with NULL first and named ``<prefix><value>`` or ``<prefix>null``.
     """
-    found = [r[0] for r in long_df.select(column).distinct().limit(max_values + 1).collect()]
-    if len(found) > max_values:
-        raise ValueError(f"{column} has more than {max_values} values to pivot")
+    found = [r[0] for r in long_df.select(column).distinct().collect()]
     ordered = sorted(found, key=lambda v: (v is not None, v))
     cells = []
     for v in ordered:

@@ -12,9 +12,9 @@ from vitalstat.operators.sql import sql_over
 from vitalstat.operators.topk import top_k_per_group
 from vitalstat.operators.windows import running_mean
 from vitalstat.plans._sql import BANDED_DEMOGRAPHIC, zero_filled as zf_sql
-from vitalstat.schemas import DEMOGRAPHIC, LOCATIONS
+from vitalstat.schemas import AGE_RANGES, DEMOGRAPHIC, LOCATIONS
 from vitalstat.sources.files import read_csv_inferred, write_csv
-from vitalstat.sources.tables import load_table, run_folder
+from vitalstat.sources.tables import bind_by_position, cut_lineage, load_table, run_folder
 
 DEMOGRAPHIC_COLUMNS = [f.name for f in DEMOGRAPHIC.fields]
 
@@ -302,6 +302,7 @@ def _demo(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_avg_insurance_by_location(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Mean insurance per location, also written as CSV with a header."""
     result = avg_insurance_by_location(_demo(spark, tables_dir))
+    result = cut_lineage(result)
     write_csv(result, out or run_folder(spark, "avg_insurance_by_location"))
     return result
 
@@ -309,6 +310,7 @@ def run_avg_insurance_by_location(spark: SparkSession, tables_dir: str, out: str
 def run_moving_avg_insurance(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Four-row trailing mean of insurance per location, also written as CSV with a header."""
     result = moving_avg_insurance(_demo(spark, tables_dir), 3)
+    result = cut_lineage(result)
     write_csv(result, out or run_folder(spark, "moving_avg_insurance"))
     return result
 
@@ -338,11 +340,13 @@ def run_age_range_by_location(spark: SparkSession, tables_dir: str, bands_csv: s
                               out: str | None = None) -> DataFrame:
     """Head count per age band and location, written as CSV with a header.
 
-    ``bands_csv`` names a CSV file of age bands with a header, read with inferred types;
+    ``bands_csv`` names a CSV file of age bands with a header, read by position;
     without it the ``age_ranges`` table of ``tables_dir`` is used.
     """
-    bands = read_csv_inferred(spark, bands_csv) if bands_csv else load_table(spark, tables_dir, "age_ranges")
+    bands = (bind_by_position(read_csv_inferred(spark, bands_csv), AGE_RANGES) if bands_csv
+             else load_table(spark, tables_dir, "age_ranges"))
     result = age_range_by_location(_demo(spark, tables_dir), bands)
+    result = cut_lineage(result)
     write_csv(result, out or run_folder(spark, "age_range_by_location"))
     return result
 

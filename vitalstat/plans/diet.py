@@ -20,7 +20,7 @@ from vitalstat.operators.topk import top_k
 from vitalstat.plans._sql import mentions_cte, numeric_key, severity
 from vitalstat.schemas import NUTRIENTS
 from vitalstat.sources.files import read_delimited_fields, write_csv
-from vitalstat.sources.tables import load_table, run_folder
+from vitalstat.sources.tables import cut_lineage, load_table, run_folder
 
 
 def _safe_ratio(num: Column, den: Column) -> Column:
@@ -419,6 +419,7 @@ def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 def run_drug_frequency_by_diet(spark, tables_dir, out: str | None = None):
     """Mentions by milk-diet group per drug, also written as CSV with a header."""
     result = drug_frequency_by_diet(*_t(spark, tables_dir, "medications", "questionnaire"))
+    result = cut_lineage(result)
     write_csv(result, out or run_folder(spark, "drug_frequency_by_diet"))
     return result
 
@@ -430,6 +431,7 @@ def run_drug_frequency_by_diet_clean(spark, tables_dir):
 def run_nutrient_intake_by_drug(spark, tables_dir, out: str | None = None):
     """Mean nutrients per drug, also written as CSV with a header."""
     result = nutrient_intake_by_drug(*_t(spark, tables_dir, "medications", "diet"))
+    result = cut_lineage(result)
     write_csv(result, out or run_folder(spark, "nutrient_intake_by_drug"))
     return result
 
@@ -438,14 +440,15 @@ def run_nutrient_intake_by_drug_clean(spark, tables_dir):
     return nutrient_intake_by_drug(*_t(spark, tables_dir, "medications", "diet"), clean=True)
 
 
-def run_junk_food_severity_by_drug(spark, tables_dir, max_average: int = 30, out: str | None = None):
+def run_junk_food_severity_by_drug(spark, tables_dir, max_average: int, out: str | None = None):
     """Junk-food severity per drug under an integer ceiling, also written as CSV with a header."""
     result = junk_food_severity_by_drug(*_t(spark, tables_dir, "medications", "questionnaire"), max_average)
+    result = cut_lineage(result)
     write_csv(result, out or run_folder(spark, "junk_food_severity_by_drug"))
     return result
 
 
-def run_junk_food_severity_by_drug_clean(spark, tables_dir, max_average: int = 30):
+def run_junk_food_severity_by_drug_clean(spark, tables_dir, max_average: int):
     return junk_food_severity_by_drug(*_t(spark, tables_dir, "medications", "questionnaire"), max_average,
                                       clean=True)
 

@@ -20,7 +20,7 @@ from vitalstat.operators.crosstab import crosstab_counts, pivot_observed
 from vitalstat.operators.mentions import explode_mentions, link_numeric, medication_lists
 from vitalstat.plans._sql import clean, mentions_cte, numeric_key
 from vitalstat.schemas import LOCATIONS
-from vitalstat.sources.files import write_table
+from vitalstat.sources.files import write_csv, write_table
 from vitalstat.sources.tables import cut_lineage, load_table, run_folder
 
 
@@ -293,22 +293,26 @@ def approx_distinct_drugs_by_location(medications: DataFrame, demographic: DataF
             .agg(F.approx_count_distinct("drug_name", rsd).cast("double").alias("approx_drugs")))
 
 
-def approx_respondents_by_drug(medications: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct seqn texts mentioning each drug."""
+def approx_respondents_by_drug(medications: DataFrame, log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct seqn texts mentioning each drug.
+
+    Sketches have ``2 ** log_size`` entries and count few respondents exactly. The hash of a
+    seqn is counted, because an empty text would be left out of the sketch.
+    """
     mentions = drug_mentions(medications).where(F.col("seqn").isNotNull())
     return (mentions.groupBy("drug_name")
-            .agg(F.approx_count_distinct("seqn", rsd).cast("double").alias("approx_respondents")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("seqn"), log_size))
+                 .cast("double").alias("approx_respondents")))
 
 
-def approx_top_drugs(medications: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
-    """The ``k`` most mentioned drugs from a mergeable frequent-items sketch.
+def approx_top_drugs(medications: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most mentioned drugs; equally frequent ones in order of their names.
 
-    Each estimate is an upper bound on the true count, above it by at most about
-    3.5 / ``tracked`` of all mentions; the sketch is built per partition and merged.
+    Mentions are counted per task before they are shuffled, so this costs one row per task
+    and name, and unlike a frequent-items sketch it also ranks names that are all rare.
     """
-    top = drug_mentions(medications).agg(F.expr(f"approx_top_k(drug_name, {k}, {tracked})").alias("_top"))
-    return top.select(F.explode("_top").alias("_t")).select(
-        F.col("_t.item").alias("drug_name"), F.col("_t.count").cast("double").alias("approx_mentions"))
+    counts = drug_mentions(medications).groupBy("drug_name").agg(F.count("*").cast("double").alias("approx_mentions"))
+    return counts.orderBy(F.desc("approx_mentions"), "drug_name").limit(k)
 
 # ---------------------------------------------------------------- job functions
 
@@ -333,8 +337,11 @@ def run_drug_mentions_by_location(spark, tables_dir):
     return drug_mentions_by_location(*_tables(spark, tables_dir, "medications", "demographic"))
 
 
-def run_drug_frequency_by_location(spark, tables_dir):
-    return drug_frequency_by_location(*_tables(spark, tables_dir, "medications", "demographic"))
+def run_drug_frequency_by_location(spark, tables_dir, out: str | None = None):
+    """Mentions per drug and observed location, also written as CSV with a header."""
+    result = cut_lineage(drug_frequency_by_location(*_tables(spark, tables_dir, "medications", "demographic")))
+    write_csv(result, out or run_folder(spark, "drug_frequency_by_location"))
+    return result
 
 
 def run_drug_frequency_by_location_fixed(spark, tables_dir):

@@ -1,8 +1,7 @@
 """The drug side-effect catalogue: lookups, frequencies, conflicts and respondent exposure.
 
 Catalogue drug names match mention tokens ignoring case. The catalogue is a lookup that does
-not grow with the survey; it is broadcast after its row count is checked, and shuffled like
-any other table above that bound.
+not grow with the survey; Spark broadcasts or shuffles it by its size.
 """
 
 from __future__ import annotations
@@ -16,10 +15,7 @@ from vitalstat.functions.tokens import clean_token, split_list
 from vitalstat.operators.mentions import explode_mentions, link_numeric, medication_lists
 from vitalstat.plans._sql import clean, mentions_cte, numeric_key
 from vitalstat.sources.files import write_csv
-from vitalstat.sources.tables import load_table, run_folder
-
-# Largest catalogue that is broadcast to the tasks holding the survey rows.
-BROADCAST_CATALOGUE = 1_000_000
+from vitalstat.sources.tables import cut_lineage, load_table, run_folder
 
 # Drug names looked up by the registered side-effect queries.
 EXAMPLE_DRUGS = ("nevamycal", "VORIVIRON", "Loriloxan", "NOT-A-DRUG")
@@ -49,12 +45,12 @@ SIDE_EFFECT_PAIRS_SQL = f"WITH {EFFECTS_CTE} SELECT drug_name, side_effect FROM
 def side_effects_for_drugs(side_effects: DataFrame, drugs: Sequence[str], *, clean: bool = False) -> DataFrame:
     """Distinct effects of the catalogue rows whose name matches an argument, ignoring case.
 
-    The arguments become a one-column table joined as a broadcast semi-join, lower-cased by
+    The arguments become a one-column table used in a semi-join, lower-cased by
     Spark on both sides. ``clean`` trims spaces and one final full stop and drops empties.
     """
     spark = side_effects.sparkSession
     wanted = spark.createDataFrame([(d,) for d in drugs], "drug string").select(F.lower("drug").alias("_key"))
-    chosen = _listed(side_effects).join(F.broadcast(wanted), F.lower("drug_name") == F.col("_key"), "left_semi")
+    chosen = _listed(side_effects).join(wanted, F.lower("drug_name") == F.col("_key"), "left_semi")
     effects = chosen.select(F.explode(split_list("side_effects", ",")).alias("side_effect"))
     if clean:
         effects = effects.select(clean_token("side_effect").alias("side_effect")).where(F.col("side_effect") != "")
@@ -106,10 +102,9 @@ FROM side_effects WHERE drug_name IS NOT NULL GROUP BY lower(drug_name) HAVING c
 
 
 def _catalogue_effects(side_effects: DataFrame) -> DataFrame:
-    """Distinct (lower-cased name, effect) pairs of the catalogue, broadcast when small enough."""
-    effects = (side_effect_pairs(side_effects)
+    """Distinct (lower-cased name, effect) pairs of the catalogue."""
+    return (side_effect_pairs(side_effects)
                .select(F.lower("drug_name").alias("_key"), "side_effect").distinct())
-    return F.broadcast(effects) if effects.count() <= BROADCAST_CATALOGUE else effects
 
 
 def side_effects_per_respondent(medications: DataFrame, side_effects: DataFrame) -> DataFrame:
@@ -157,6 +152,7 @@ def run_side_effects_for_drugs(spark: SparkSession, tables_dir: str, drugs: Sequ
                                out: str | None = None) -> DataFrame:
     """Distinct effects of the named drugs, also written as CSV with a header."""
     result = side_effects_for_drugs(load_table(spark, tables_dir, "side_effects"), drugs)
+    result = cut_lineage(result)
     write_csv(result, out or run_folder(spark, "side_effects_for_drugs"))
     return result
 

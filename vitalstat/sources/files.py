@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,26 +12,43 @@ from pyspark.sql import types as T
 TIMESTAMP_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+#: Characters that would break or change a CSV field, and how the text-preserving form writes them.
+_ESCAPES = (("%", "%25"), ("\\", "%5C"), ("\n", "%0A"), ("\r", "%0D"))
+
+
+def _replaced(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """Replace texts in all string columns, one pair after the other."""
+    def one(field: T.StructField) -> Column:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            for old, new in pairs:
+                column = F.replace(column, F.lit(old), F.lit(new))
+        return column.alias(field.name)
+
+    return df.select(*map(one, df.schema.fields))
+
+
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType,
                       header: bool = True, null_value: str | None = None) -> DataFrame:
     """CSV with a declared schema bound by position.
 
     Header names are ignored, extra fields are dropped, short lines get NULLs and fields that
     do not parse become NULL (PERMISSIVE mode). Spaces around fields are kept. By default an
-    empty field is NULL; with ``null_value`` (such as ``\\N``) only that marker is NULL and a
-    quoted empty field is an empty string.
+    empty field is NULL; with ``null_value`` (such as ``\\N``) only that marker is NULL, a
+    quoted empty field is an empty string, and what :func:`write_csv` escaped is restored.
     """
     reader = spark.read.schema(schema)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    return (reader
-            .option("header", header)
-            .option("mode", "PERMISSIVE")
-            .option("enforceSchema", True)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nanValue", "NaN")
-            .csv(path))
+    df = (reader
+          .option("header", header)
+          .option("mode", "PERMISSIVE")
+          .option("enforceSchema", True)
+          .option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False)
+          .option("nanValue", "NaN")
+          .csv(path))
+    return df if null_value is None else _replaced(df, [(new, old) for old, new in reversed(_ESCAPES)])
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -59,10 +78,12 @@ def write_csv(df: DataFrame, path: str, null_value: str | None = None) -> None:
 
     By default NULL is an empty field. With ``null_value`` NULL is written as that marker and
     every other field is quoted, so empty text and surrounding spaces survive a round trip.
+    Line breaks, backslashes and percent signs are then written as ``%0A``, ``%0D``, ``%5C``
+    and ``%25``: every row stays on one line, and no text can be mistaken for the marker.
     """
     writer = df.write
     if null_value is not None:
-        writer = writer.option("nullValue", null_value).option("quoteAll", True)
+        writer = _replaced(df, _ESCAPES).write.option("nullValue", null_value).option("quoteAll", True)
     (writer.mode("overwrite")
      .option("header", True)
      .option("timestampFormat", TIMESTAMP_MICROS)
@@ -88,13 +109,10 @@ def read_json_partition(spark: SparkSession, path: str, schema: T.StructType, co
                         value=None, all_values: bool = True) -> DataFrame:
     """Read a partitioned JSON-lines export with ``schema``.
 
-    With ``all_values=False`` only the folder of ``value`` (``None`` for NULL) is listed and
-    read; the partition column is restored from the folder name.
+    With ``all_values=False`` only rows whose partition ``column`` is ``value`` (``None`` for
+    NULL) come back; Spark prunes the other folders. There may be no such rows.
     """
-    reader = spark.read.schema(schema)
-    if all_values:
-        df = reader.json(path)
-    else:
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        df = reader.option("basePath", path).json(f"{path}/{column}={folder}")
+    df = spark.read.schema(schema).json(path)
+    if not all_values:
+        df = df.where(F.col(column).eqNullSafe(F.lit(value)))
     return df.select(*[f.name for f in schema.fields])

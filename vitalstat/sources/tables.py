@@ -29,36 +29,27 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-# Tables whose rows carry delimited lists that are parsed and exploded row by row before the
-# first shuffle; their scans are spread over all cores when the files give too few splits.
-PARSED_PER_ROW = frozenset({"medications"})
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system the path names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than the cluster has cores.
-
-    A small table stored as one file with one row group is read by a single task; a
-    round-robin repartition lets the rest of the plan use every core. Scans of large tables
-    already have more splits than cores and are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def load_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def load_table(spark: SparkSession, tables_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared schema bound by position.
 
     ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``, with a header).
+    Without it, the CSV file is read if the folder holds one and no Parquet.
     """
     schema = schemas.BY_TABLE[name]
-    path = f"{tables_dir.rstrip('/')}/{name}.{fmt}"
+    base = f"{tables_dir.rstrip('/')}/{name}"
+    if fmt is None:
+        fmt = "csv" if not path_exists(spark, f"{base}.parquet") and path_exists(spark, f"{base}.csv") else "parquet"
     if fmt == "csv":
         from vitalstat.sources.files import read_csv_declared
 
-        df = read_csv_declared(spark, path, schema)
-    else:
-        df = bind_by_position(spark.read.format(fmt).load(path), schema)
-    return spread(df) if name in PARSED_PER_ROW else df
+        return read_csv_declared(spark, f"{base}.csv", schema)
+    return bind_by_position(spark.read.format(fmt).load(f"{base}.{fmt}"), schema)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -17,6 +17,7 @@ from vitalstat.operators.bands import join_bands
 from vitalstat.operators.crosstab import crosstab_counts
 from vitalstat.operators.sql import sql_over
 from vitalstat.schemas import DEMOGRAPHIC_FEED, LOCATIONS
+from vitalstat.sources.tables import path_exists
 from vitalstat.streaming.sinks import (
     KeyedUpsertSink,
     SnapshotSink,
@@ -125,14 +126,16 @@ def _snapshot_job(spark: SparkSession, result: DataFrame, work: str) -> DataFram
 
 
 def _closed_and_open(spark: SparkSession, result: DataFrame, work: str, keys: list[str], value: str) -> DataFrame:
-    """Windows appended so far, plus the windows still open in the checkpointed state."""
+    """Windows appended so far, plus the windows still open in the checkpointed state.
+
+    There is no state before the first batch is committed; after that it must be readable.
+    """
     out, checkpoint = f"{work}/output", f"{work}/checkpoint"
     run_until_caught_up(result, checkpoint, "append", path=out)
     closed = spark.read.schema(result.schema).parquet(out)
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-    except Exception:
+    if not path_exists(spark, f"{checkpoint}/commits/0"):
         return closed
+    state = spark.read.format("statestore").load(checkpoint)
     key_cols = [F.col("key.window.start").alias("day_start")]
     key_cols += [F.col(f"key.{k}").alias(k) for k in keys if k != "day_start"]
     value_field = state.schema["value"].dataType.fields[0].name

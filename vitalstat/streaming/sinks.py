@@ -8,12 +8,12 @@ the batches before it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalstat.sources.files import TIMESTAMP_MICROS
+from vitalstat.sources.tables import path_exists
 
 MANIFEST = "manifest"
 
@@ -29,10 +29,9 @@ def _record(spark: SparkSession, folder: str, batch_id: int) -> None:
 
 def latest_batch(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
     """Batch id of the newest version recorded in ``folder`` (optionally before batch ``below``)."""
-    try:
-        manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
-    except AnalysisException:
+    if not path_exists(spark, f"{folder}/{MANIFEST}"):
         return None
+    manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
     if below is not None:
         manifest = manifest.where(F.col("batch_id") < below)
     return manifest.agg(F.max("batch_id")).first()[0]
@@ -103,15 +102,13 @@ def read_latest_table(spark: SparkSession, folder: str, schema: T.StructType, ke
     if base_id is not None:
         base = spark.read.parquet(_version_path(f"{folder}/table", base_id))
         parts.append(base.select(*columns, F.lit(base_id).cast("long").alias("batch_id")))
-    try:
+    if path_exists(spark, f"{folder}/log"):
         log = spark.read.parquet(f"{folder}/log")
         if base_id is not None:
             log = log.where(F.col("batch_id") > base_id)
         if upto is not None:
             log = log.where(F.col("batch_id") <= upto)
         parts.append(log.select(*columns, F.col("batch_id").cast("long")))
-    except AnalysisException:
-        pass
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
