@@ -1,4 +1,7 @@
+import contextlib
+import io
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -31,7 +34,10 @@ def test_read_location_partition_reads_only_its_folder(spark, tables):
     out = os.path.join(_tmp(), "export")
     exports.export_by_location(spark, demo, out)
     part = exports.read_location_partition(spark, out, 3)
-    assert all("location=3" in f for f in part.inputFiles())
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        part.explain()
+    # Spark leaves out the other folders only for a condition that it lists as a partition filter.
+    assert re.search(r"PartitionFilters: \[[^\]]*location#\d+ <?=+>? 3", plan.getvalue())
     assert_matches(part, tables["odd"], "SELECT * FROM demographic WHERE location = 3")
 
 
