@@ -48,12 +48,10 @@ def test_against_reference_sql(spark, tables, scale, name, ordered):
     assert_matches(build(), folder, getattr(d, name.upper() + "_SQL"), ordered=ordered)
 
 
-@pytest.mark.parametrize("width", [1, 3, 50, 1000])
+@pytest.mark.parametrize("ranges", [1, 50])
 @pytest.mark.parametrize("preceding", [3, 2, None])
-def test_bucketed_window_equals_plain_window(spark, tables, width, preceding):
+def test_split_window_equals_plain_window(spark, tables, ranges, preceding):
     demo = load_table(spark, tables["odd"], "demographic")
-    plain = d.moving_avg_insurance(demo, preceding, bucket_width=None)
     sql = {3: d.MOVING_AVG_INSURANCE_SQL, 2: d.MOVING_AVG_INSURANCE_THREE_ROWS_SQL,
            None: d.CUMULATIVE_AVG_INSURANCE_SQL}[preceding]
-    assert_matches(d.moving_avg_insurance(demo, preceding, bucket_width=width), tables["odd"], sql)
-    assert plain.count() == demo.count()
+    assert_matches(d.moving_avg_insurance(demo, preceding, ranges), tables["odd"], sql)

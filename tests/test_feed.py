@@ -26,3 +26,16 @@ def test_merging_batches_in_any_split_gives_the_latest_rows(spark, tables, scale
     random_split = f.upsert_batches(spark, halves, out + "/halves")
     assert_matches(monthly, folder, f.FEED_LATEST_PER_RESPONDENT_SQL)
     assert_matches(random_split, folder, f.FEED_LATEST_PER_RESPONDENT_SQL)
+
+
+def test_a_small_batch_rewrites_few_buckets_and_months_are_pushed_down(spark, tables):
+    import glob
+    import tempfile
+    feed = load_table(spark, tables["sf0.001"], "demographic_feed")
+    seqn = feed.where("seqn IS NOT NULL").first()["seqn"]
+    out = tempfile.mkdtemp(prefix="vitalstat-upsert-")
+    table = f.upsert_batches(spark, [feed, feed.where(feed["seqn"] == seqn)], out)
+    assert len(glob.glob(f"{out}/version-000001/_bucket=*")) == 1
+    assert table.count() == feed.select("seqn").distinct().count()
+    plan = f.arrival_months(feed)[-1]._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(received_at" in plan

@@ -40,12 +40,12 @@ def test_against_reference_sql(spark, tables, scale, name):
 def test_quarantine_writes_both_tables(spark, tables, scale):
     folder = tables[scale]
     meds = load_table(spark, folder, "medications")
-    out = tempfile.mkdtemp(prefix="quarantine-")
-    result = lk.quarantine_medications(spark, meds, f"{out}/clean", f"{out}/quarantine")
+    out = tempfile.mkdtemp(prefix="quarantine-") + "/medications"
+    result = lk.quarantine_medications(spark, meds, out)
     assert_matches(result, folder, lk.QUARANTINE_MEDICATIONS_SQL)
-    clean = spark.read.parquet(f"{out}/clean")
-    assert clean.columns == lk.MEDICATION_COLUMNS
-    assert clean.count() + spark.read.parquet(f"{out}/quarantine").count() == meds.count()
+    clean, rejected = (spark.read.parquet(f"{out}/table={name}") for name in ("clean", "quarantine"))
+    assert clean.where("reason IS NOT NULL").count() == rejected.where("reason IS NULL").count() == 0
+    assert clean.count() + rejected.count() == meds.count()
 
 
 def test_unknown_and_repeated_drug_arguments_change_nothing(spark, tables):

@@ -1,12 +1,15 @@
 import contextlib
+import glob
 import io
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from vitalstat.operators import crosstab_counts, join_bands, pivot_observed, top_k_per_group
+from vitalstat.operators import crosstab_counts, join_bands, pivot_observed, running_mean, top_k_per_group
+from vitalstat.operators.windows import with_ranges
 from vitalstat.plans import exports
 from vitalstat.sources.tables import load_table
 
@@ -70,21 +73,33 @@ def test_read_null_location_folder(spark, tables):
     assert nulls.exceptAll(want).count() == 0
 
 
+def _by_plain_window(df, partition, order, value, preceding):
+    w = Window.partitionBy(partition).orderBy(*order)
+    frame = w.rowsBetween(Window.unboundedPreceding if preceding is None else -preceding, 0)
+    return df.withColumn("m", F.avg(value).over(frame))
+
+
+def _same_means(got, want):
+    key = lambda r: tuple((v is not None, v or 0) for v in r)
+    got, want = (sorted(map(tuple, df.collect()), key=key) for df in (got, want))
+    assert [g[:-1] for g in got] == [w[:-1] for w in want]
+    assert [g[-1] for g in got] == [w[-1] and pytest.approx(w[-1], rel=1e-9) for w in want]
+
+
 @pytest.mark.parametrize("preceding", [2, None])
-def test_running_mean_with_null_order_keys_equals_plain_window(spark, preceding):
-    from vitalstat.operators import running_mean
+@pytest.mark.parametrize("ranges", [1, 40, None])
+def test_running_mean_with_null_order_keys_equals_plain_window(spark, preceding, ranges):
     # made-up rows: NULL partition and NULL order keys, repeated keys, one-row ranges
     rows = [(None if i % 7 == 0 else i % 3, None if i % 5 == 0 else i // 2, float(i % 11)) for i in range(60)]
     df = spark.createDataFrame(rows, "loc int, k long, v double")
-    plain = running_mean(df, "loc", ["k", "v"], "v", "m", preceding)
-    for width in (1, 4, None):
-        bucketed = running_mean(df, "loc", ["k", "v"], "v", "m", preceding, bucket_by="k", bucket_width=width)
-        assert sorted(map(tuple, bucketed.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    _same_means(running_mean(df, "loc", ["k", "v"], "v", "m", preceding, ranges),
+                _by_plain_window(df, "loc", ["k", "v"], "v", preceding))
 
 
 def _hot_rows(spark):
-    # made-up rows: seqn 500 holds a third of all rows, with repeated and NULL amounts
-    rows = []
+    # made-up rows: seqn 500 holds a third of all rows, with repeated and NULL amounts, and one
+    # seqn is far from all others
+    rows = [(9 * 10**18, 1, 1.0)]
     for i in range(600):
         seqn = 500 if i % 3 == 0 else i
         amount = None if i % 17 == 0 else float((i * 37) % 101) - 20.0
@@ -94,26 +109,15 @@ def _hot_rows(spark):
 
 @pytest.mark.parametrize("preceding", [3, 2, None])
 def test_running_mean_splits_a_hot_id_and_equals_plain_window(spark, preceding):
-    from vitalstat.operators import running_mean
     df = _hot_rows(spark)
-    plain = running_mean(df, "loc", ["seqn", "v"], "v", "m", preceding)
-    split = running_mean(df, "loc", ["seqn", "v"], "v", "m", preceding, bucket_by="seqn", rows_per_bucket=16)
-    key = lambda r: (r[0], r[1] if r[1] is not None else -1, r[2] if r[2] is not None else -1e9, r[3] or 0.0)
-    got, want = sorted(map(tuple, split.collect()), key=key), sorted(map(tuple, plain.collect()), key=key)
-    assert len(got) == len(want)
-    for g, w in zip(got, want):
-        assert g[:3] == w[:3] and (g[3] is None) == (w[3] is None)
-        assert g[3] is None or abs(g[3] - w[3]) <= 1e-9 * max(1.0, abs(w[3]))
-
-
-def test_hot_id_spans_several_ranges(spark):
-    from vitalstat.operators.windows import _layout, range_buckets
-    df = _hot_rows(spark)
-    origin, width, hot = _layout(df, "seqn", 16)
-    assert 500 in hot
-    buckets = range_buckets(df, "seqn", ["seqn", "v"], origin, width, hot, 16)
-    subs = {r[0] for r in buckets.where("seqn = 500").select("_bucket.sub").distinct().collect()}
-    assert len(subs) > 4
+    _same_means(running_mean(df, "loc", ["seqn", "v"], "v", "m", preceding, 30),
+                _by_plain_window(df, "loc", ["seqn", "v"], "v", preceding))
+
+
+def test_hot_and_outlying_ids_do_not_unbalance_ranges(spark):
+    rows = with_ranges(_hot_rows(spark), ["loc", "seqn", "v"], 20).cache()
+    assert max(r["count"] for r in rows.groupBy("_range").count().collect()) < 4 * 601 / 20
+    assert rows.where("seqn = 500").select("_range").distinct().count() > 4
 
 
 def test_read_location_without_rows(spark):
@@ -148,11 +152,14 @@ def test_jobs_read_csv_folders_and_bands_by_position(spark, tables):
 
 
 def test_unreadable_stream_log_is_an_error(spark):
-    from vitalstat.streaming.sinks import read_latest_table
+    from vitalstat.streaming.sinks import KeyedUpsertSink, read_latest_table
     folder = tempfile.mkdtemp(prefix="vitalstat-log-")
-    assert read_latest_table(spark, folder, spark.range(0).toDF("seqn").schema).count() == 0
-    os.makedirs(f"{folder}/log/batch_id=000000000000")
-    with open(f"{folder}/log/batch_id=000000000000/part-0.parquet", "wb") as file:
-        file.write(b"damaged on purpose")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "seqn long, v string")
+    assert read_latest_table(spark, folder, rows.schema).count() == 0
+    KeyedUpsertSink(folder, "seqn")(rows, 0)
+    assert read_latest_table(spark, folder, rows.schema).count() == 2
+    for path in glob.glob(f"{folder}/log/batch-*/*.parquet"):
+        with open(path, "wb") as file:
+            file.write(b"damaged on purpose")
     with pytest.raises(Exception):
-        read_latest_table(spark, folder, spark.range(0).toDF("seqn").schema).count()
+        read_latest_table(spark, folder, rows.schema).collect()

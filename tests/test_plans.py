@@ -26,7 +26,7 @@ def _analyses(t):
     return {
         "avg_insurance_by_location": demographics.avg_insurance_by_location(t["demographic"]),
         "age_range_by_location": demographics.age_range_by_location(t["demographic"], t["age_ranges"]),
-        "moving_avg_insurance": demographics.moving_avg_insurance(t["demographic"], 3, bucket_width=100),
+        "moving_avg_insurance": demographics.moving_avg_insurance(t["demographic"], 3),
         "top_insured_per_location": demographics.top_insured_per_location(t["demographic"]),
         "drug_mentions_by_location": drugs.drug_mentions_by_location(t["medications"], t["demographic"]),
         "drug_users_by_location": drugs.drug_users_by_location(t["medications"], t["demographic"]),

@@ -2,6 +2,7 @@
 from the checkpoint counts nothing twice."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -91,7 +92,8 @@ def test_upsert_sink_merges_log_into_stored_table(spark, folders):
         sink(spark.createDataFrame(rows, schema), i)
     table = {r["seqn"]: r["v"] for r in read_latest_table(spark, work + "/t", spark.createDataFrame([], schema).schema).collect()}
     assert table == {1: "a2", 2: "b2", 3: "c2", 4: "d"}
-    assert os.path.isdir(work + "/t/table/batch_id=000000000003")
+    # only the buckets of the two batches before are rewritten
+    assert 1 <= len(glob.glob(work + "/t/table/batch-000000000003-*/_bucket=*")) <= 3
     sink(spark.createDataFrame([(2, "b2")], schema), 1)  # a replayed batch changes nothing
     again = {r["seqn"]: r["v"] for r in read_latest_table(spark, work + "/t", spark.createDataFrame([], schema).schema).collect()}
     assert again == table

@@ -1,151 +1,70 @@
-"""Running means over ordered rows within a partition, split into buckets for scale.
+"""Running means over ordered rows within a partition, split into ranges for scale.
 
 A window partitioned by a column with few values (such as ``location``) puts each value's
-rows in one task. ``running_mean`` instead splits every partition value into ranges of a
-monotone bucketing column and runs the window inside each range, in parallel:
+rows in one task. ``running_mean`` instead sorts the rows into ranges of about equal size by
+the partition and all ordering columns, as Spark samples them, and averages inside each range
+in parallel. Outlying keys do not widen the ranges, and rows that share an id are split by the
+next ordering column. What a range lacks from earlier ones is added afterwards:
 
 * trailing frames (``preceding`` rows): only the first ``preceding`` rows of a range need
-  rows from earlier ranges. Those rows, together with the last ``preceding`` rows of every
-  range, form a small edge table (taken with group-limited windows, so only a few rows per
-  range are shuffled); a window over it recomputes the first rows exactly.
-* cumulative frames: a prefix sum over per-range totals gives each range its offset.
+  rows from earlier ranges. They are averaged again over the first and last rows of all ranges.
+* cumulative frames: a prefix sum over the last row of every range gives each range its offset.
 
-The edge table and the range totals hold a few rows per range, not per input row.
-
-A single id can also hold a large share of the rows. Ids holding more than a range's worth
-of rows are found by a frequent-items sketch in the same pass that sizes the ranges; each
-such id gets its own ranges, split at approximate quantiles of the second ordering column.
-A range is then the triple (id range, segment, sub-range), which sorts the same way as the
-rows it holds.
+Both take a few rows per range, not per input row.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target number of rows per bucket when the bucket width is derived from the data.
-ROWS_PER_BUCKET = 1 << 20
-# Most frequent ids checked for holding more than a bucket's worth of rows.
-HOT_CANDIDATES = 64
-# Most sub-ranges one hot id is split into.
-HOT_SPLIT_MAX = 1024
-
+from vitalstat.sources.tables import cut_lineage
 
-def _layout(df: DataFrame, bucket_by: str, rows_per_bucket: int):
-    """(origin, width, {hot id: estimated rows}) from one pass over ``bucket_by``, or None."""
-    top = F.expr(f"approx_top_k(`{bucket_by}`, {HOT_CANDIDATES}, 4096)")
-    lo, hi, n, heavy = df.agg(F.min(bucket_by), F.max(bucket_by), F.count(bucket_by), top).first()
-    if not n:
-        return None
-    span = int(hi) - int(lo) + 1
-    hot = {t["item"]: t["count"] for t in heavy or [] if t["item"] is not None and t["count"] > rows_per_bucket}
-    return int(lo), max(1, math.ceil(span * rows_per_bucket / n)), hot
 
+def with_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """Add ``_range``, an integer that never decreases along ``order``.
 
-def range_buckets(df: DataFrame, bucket_by: str, order: Sequence[str], origin: int, width: int,
-                  hot: dict | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``_bucket``: a struct that never decreases along ``order`` (which starts with ``bucket_by``).
-
-    ``major`` is the ``bucket_by`` range; within a range, the rows of each hot id form their
-    own ``segment``, split into ``sub`` ranges of the next ordering column.
+    There are ``ranges`` of them, or as many as Spark makes shuffle partitions. Rows equal in
+    all of ``order`` share a range.
     """
-    major = F.floor((F.col(bucket_by).cast("decimal(38,0)") - F.lit(origin)) / F.lit(width)).cast("long")
-    keyed = df.withColumn("_major", major)
-    if not hot or len(order) < 2 or order[0] != bucket_by:
-        bucket = F.struct(F.col("_major").alias("major"), F.lit(0).alias("segment"), F.lit(0).alias("sub"))
-        return keyed.withColumn("_bucket", bucket).drop("_major")
-    second = order[1]
-    id_type = df.schema[bucket_by].dataType.simpleString()
-    value_type = df.schema[second].dataType.simpleString()
-    parts = min(HOT_SPLIT_MAX, max(2, math.ceil(max(hot.values()) / rows_per_bucket)))
-    probs = [i / parts for i in range(1, parts)]
-    found = (df.where(F.col(bucket_by).isin(list(hot))).groupBy(bucket_by)
-             .agg(F.percentile_approx(second, probs, 10_000).alias("_bounds")).collect())
-    bounds = {r[0]: sorted(set(r[1] or [])) for r in found}
-    by_major: dict[int, list] = {}
-    for v in bounds:
-        by_major.setdefault((int(v) - origin) // width, []).append(v)
-    spark = df.sparkSession
-    hot_ids = spark.createDataFrame([(v, b) for v, b in bounds.items()], f"_hv {id_type}, _bounds array<{value_type}>")
-    majors = spark.createDataFrame([(m, sorted(vs)) for m, vs in by_major.items()], f"_hm long, _hots array<{id_type}>")
-    keyed = (keyed.join(F.broadcast(hot_ids), F.col(bucket_by) == F.col("_hv"), "left")
-             .join(F.broadcast(majors), F.col("_major") == F.col("_hm"), "left"))
-    hots = F.coalesce(F.col("_hots"), F.array().cast(f"array<{id_type}>"))
-    is_hot = F.col("_hv").isNotNull()
-    segment = F.size(F.filter(hots, lambda h: h < F.col(bucket_by))) * 2 + is_hot.cast("int")
-    sub = F.when(is_hot, F.size(F.filter("_bounds", lambda x: x <= F.col(second)))).otherwise(F.lit(0))
-    bucket = F.struct(F.col("_major").alias("major"), segment.alias("segment"), sub.alias("sub"))
-    return keyed.withColumn("_bucket", bucket).drop("_major", "_hv", "_bounds", "_hm", "_hots")
+    counts = [] if ranges is None else [ranges]
+    return df.repartitionByRange(*counts, *order).withColumn("_range", F.spark_partition_id())
 
 
 def running_mean(df: DataFrame, partition: str, order: Sequence[str], value: str, out: str,
-                 preceding: int | None, *, bucket_by: str | None = None,
-                 bucket_width: int | None = None,
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 preceding: int | None, ranges: int | None = None) -> DataFrame:
     """Mean of ``value`` over the current row and up to ``preceding`` earlier rows.
 
-    Rows are ordered by ``order`` within each ``partition`` value (NULL is its own
-    partition). ``preceding=None`` averages from the first row of the partition. With
-    ``bucket_by`` (an integer column that never decreases along ``order``), the work is
-    spread over ranges of that column of ``bucket_width`` (derived from the data when not
-    given, together with the split of ids holding more than ``rows_per_bucket`` rows); the
-    result is the same as the plain window.
+    Rows are ordered by ``order`` within each ``partition`` value (NULL is its own partition).
+    ``preceding=None`` averages from the first row of the partition. The rows are numbered once
+    and checkpointed, because ranges would differ if they were sampled again.
     """
-    w = Window.partitionBy(partition).orderBy(*order)
-    plain = w.rowsBetween(Window.unboundedPreceding if preceding is None else -preceding, 0)
-    if bucket_by is None:
-        return df.withColumn(out, F.avg(value).over(plain))
-
-    if bucket_width is None:
-        layout = _layout(df, bucket_by, rows_per_bucket)
-        if layout is None:
-            return df.withColumn(out, F.avg(value).over(plain))
-        origin, width, hot = layout
-    else:
-        origin, width, hot = 0, bucket_width, {}
-    cols = df.columns
-    keyed = range_buckets(df, bucket_by, order, origin, width, hot, rows_per_bucket)
-    wb = Window.partitionBy(partition, "_bucket").orderBy(*order)
+    within = Window.partitionBy(partition, "_range").orderBy(*order)
+    frame = within.rowsBetween(Window.unboundedPreceding if preceding is None else -preceding, 0)
+    everything = Window.partitionBy(partition, "_range")
+    numbered = cut_lineage(
+        with_ranges(df, [partition, *order], ranges)
+        .withColumn("_row", F.row_number().over(within))
+        .withColumn("_sum", F.sum(value).over(frame))
+        .withColumn("_count", F.count(value).over(frame))
+        .withColumn("_rows", F.count(F.lit(1)).over(everything)))
+    mean = F.when(F.col("_count") > 0, F.col("_sum") / F.col("_count")).alias(out)
 
     if preceding is None:
-        inner = (keyed
-                 .withColumn("_sum", F.sum(value).over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-                 .withColumn("_cnt", F.count(value).over(wb.rowsBetween(Window.unboundedPreceding, 0))))
-        totals = keyed.groupBy(partition, "_bucket").agg(F.sum(value).alias("_tsum"),
-                                                        F.count(value).alias("_tcnt"))
-        before = Window.partitionBy(partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            F.col(partition).alias("_p"), F.col("_bucket").alias("_b"),
-            F.coalesce(F.sum("_tsum").over(before), F.lit(0.0)).alias("_osum"),
-            F.coalesce(F.sum("_tcnt").over(before), F.lit(0)).alias("_ocnt"))
-        joined = inner.join(offsets, F.col(partition).eqNullSafe(F.col("_p"))
-                            & F.col("_bucket").eqNullSafe(F.col("_b")))
-        total = F.coalesce(F.col("_sum"), F.lit(0.0)) + F.col("_osum")
-        count = F.col("_cnt") + F.col("_ocnt")
-        return joined.select(*cols, F.when(count > 0, total / count).alias(out))
-
-    # Settled rows: every row after the first ``preceding`` of its range, averaged in-range.
-    ranked = (keyed.withColumn("_rn", F.row_number().over(wb))
-              .withColumn(out, F.avg(value).over(wb.rowsBetween(-preceding, 0))))
-    settled = ranked.where(F.col("_rn") > preceding).select(*cols, out)
-
-    # Edge rows: the first and last ``preceding`` rows of every range. Both are group-limited
-    # windows, so each input partition ships at most ``preceding`` rows per range.
-    head = keyed.withColumn("_rn", F.row_number().over(wb)).where(F.col("_rn") <= preceding)
-    backwards = Window.partitionBy(partition, "_bucket").orderBy(*[F.col(c).desc() for c in order])
-    tail = keyed.withColumn("_back", F.row_number().over(backwards)).where(F.col("_back") <= preceding)
-    sizes = keyed.groupBy(F.col(partition).alias("_p"), F.col("_bucket").alias("_b")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    tail = (tail.join(sizes, F.col(partition).eqNullSafe(F.col("_p")) & F.col("_bucket").eqNullSafe(F.col("_b")))
-            .withColumn("_rn", (F.col("_n") - F.col("_back") + 1).cast("int"))
-            .where(F.col("_rn") > preceding))
-    edges = head.select(*cols, "_bucket", "_rn").unionByName(tail.select(*cols, "_bucket", "_rn"))
-
-    # The first rows of each range, recomputed over the edges of all earlier ranges.
-    across = Window.partitionBy(partition).orderBy("_bucket", *order).rowsBetween(-preceding, 0)
-    redone = edges.withColumn(out, F.avg(value).over(across)).where(F.col("_rn") <= preceding)
-    return settled.unionByName(redone.select(*cols, out))
+        earlier = Window.partitionBy(partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = numbered.where(F.col("_row") == F.col("_rows")).select(
+            F.col(partition).alias("_p"), F.col("_range").alias("_r"),
+            F.coalesce(F.sum("_sum").over(earlier), F.lit(0.0)).alias("_sum_before"),
+            F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_count_before"))
+        placed = numbered.join(offsets, F.col(partition).eqNullSafe(F.col("_p")) & (F.col("_range") == F.col("_r")))
+        return (placed.withColumn("_sum", F.coalesce("_sum", F.lit(0.0)) + F.col("_sum_before"))
+                .withColumn("_count", F.col("_count") + F.col("_count_before"))
+                .select(*df.columns, mean))
+
+    settled = numbered.where(F.col("_row") > preceding).select(*df.columns, mean)
+    edges = numbered.where((F.col("_row") <= preceding) | (F.col("_row") > F.col("_rows") - preceding))
+    across = Window.partitionBy(partition).orderBy("_range", "_row").rowsBetween(-preceding, 0)
+    redone = edges.withColumn(out, F.avg(value).over(across)).where(F.col("_row") <= preceding)
+    return settled.unionByName(redone.select(*df.columns, out))

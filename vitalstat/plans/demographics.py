@@ -40,22 +40,22 @@ FROM demographic GROUP BY location ORDER BY location NULLS FIRST
 
 
 def moving_avg_insurance(demographic: DataFrame, preceding: int | None = 3,
-                         bucket_width: int | None = None) -> DataFrame:
+                         ranges: int | None = None) -> DataFrame:
     """Mean of the zero-filled insurance over each row and up to ``preceding`` earlier rows.
 
     Rows are ordered by ``seqn`` then amount within each location; ``preceding=None`` gives
-    the running mean from the first row of the location. The window is split into seqn
-    ranges, so a location holding most respondents still runs in parallel.
+    the running mean from the first row of the location. The window is split into ``ranges``
+    of rows, so a location holding most respondents still runs in parallel.
     """
     filled = demographic.select("seqn", "location", zero_filled("insurance_amount").alias("insurance_amount"))
     out = "moving_avg" if preceding is not None else "cumulative_avg"
     return running_mean(filled, "location", ["seqn", "insurance_amount"], "insurance_amount", out,
-                        preceding, bucket_by="seqn", bucket_width=bucket_width)
+                        preceding, ranges)
 
 
-def cumulative_avg_insurance(demographic: DataFrame, bucket_width: int | None = None) -> DataFrame:
+def cumulative_avg_insurance(demographic: DataFrame, ranges: int | None = None) -> DataFrame:
     """Running mean of the zero-filled insurance from the first row of each location."""
-    return moving_avg_insurance(demographic, None, bucket_width)
+    return moving_avg_insurance(demographic, None, ranges)
 
 
 def _trailing_sql(frame: str, out: str) -> str:

@@ -394,8 +394,8 @@ def nutrient_profile_clusters(diet: DataFrame, k: int = 4, seed: int = 7, max_it
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
-    profile = (diet.where(F.col("seqn").isNotNull()).groupBy("seqn")
-               .agg(*[F.avg(x).alias(x) for x in NUTRIENTS]))
+    profile = cut_lineage(diet.where(F.col("seqn").isNotNull()).groupBy("seqn")
+                          .agg(*[F.avg(x).alias(x) for x in NUTRIENTS]))
     logged = profile.select("seqn", *NUTRIENTS, *[
         F.log1p(F.greatest(F.col(x), F.lit(0.0))).alias(f"_log_{x}") for x in NUTRIENTS])
     logs = [f"_log_{x}" for x in NUTRIENTS]

@@ -241,17 +241,23 @@ def _distinct_nonempty_tokens() -> F.Column:
     return F.array_distinct(F.filter(split_list("drug_names"), lambda t: t != F.lit("")))
 
 
-def drug_pair_cooccurrence(medications: DataFrame) -> DataFrame:
+def drug_pair_cooccurrence(medications: DataFrame, block: int = 128) -> DataFrame:
     """Respondents holding both drugs of each unordered pair (distinct non-empty tokens per seqn).
 
-    The pair join is an equi-join on the respondent, so adaptive execution can split a
-    respondent with an unusually long history across tasks.
+    Each respondent's drugs form one set, cut into blocks of ``block`` drugs. Pairs of blocks
+    are dealt out to all tasks before their drugs are paired, so an id that stands for many
+    people and holds much of the drug vocabulary is not paired in one task.
     """
     held = (explode_mentions(_lists(medications).where(F.col("seqn").isNotNull()))
-            .where(F.col("drug_name") != "").select("seqn", "drug_name").distinct())
-    a = held.select("seqn", F.col("drug_name").alias("drug_a"))
-    b = held.select("seqn", F.col("drug_name").alias("drug_b"))
-    pairs = a.join(b, "seqn").where(F.col("drug_a") < F.col("drug_b"))
+            .where(F.col("drug_name") != "").groupBy("seqn").agg(F.collect_set("drug_name").alias("drugs"))
+            .where(F.size("drugs") > 1).select(F.array_sort("drugs").alias("drugs")))
+    last = F.floor((F.size("drugs") - 1) / block).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("drugs", i * block + 1, block))
+    firsts = held.select(blocks.alias("blocks")).select("blocks", F.posexplode("blocks").alias("at", "first"))
+    dealt = (firsts.select("first", F.explode(F.slice("blocks", F.col("at") + 1, F.size("blocks"))).alias("second"))
+             .repartition(int(medications.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    pairs = (dealt.select(F.explode("first").alias("drug_a"), "second")
+             .select("drug_a", F.explode("second").alias("drug_b")).where(F.col("drug_a") < F.col("drug_b")))
     return pairs.groupBy("drug_a", "drug_b").agg(F.count(F.lit(1)).alias("respondents"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstat.schemas import DEMOGRAPHIC_FEED
-from vitalstat.sources.files import write_table
+from vitalstat.sources.buckets import bucket_folder, touched_buckets, write_buckets
 from vitalstat.sources.tables import load_table, run_folder
 
 FEED_COLUMNS = [f.name for f in DEMOGRAPHIC_FEED.fields]
@@ -107,27 +107,39 @@ FROM (SELECT *, row_number() OVER (PARTITION BY seqn ORDER BY received_at DESC,
 """
 
 
-def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], folder: str) -> DataFrame:
-    """Merge each batch into the stored table in turn; every version is written under ``folder``.
+def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], folder: str, buckets: int = 64) -> DataFrame:
+    """Merge each batch into the stored table in turn, under the new ``folder``.
 
-    Each version is read back from storage before the next merge, so lineage stays one
-    merge deep and a lost executor recomputes at most one step.
+    The table is kept in ``buckets`` by hash of seqn. A batch reads and rewrites only the buckets
+    of its own respondents, so a small one costs little however large the table is. Each merge
+    starts from stored files, so a lost executor repeats at most one.
     """
-    current = None
+    newest: dict[int, str] = {}
     for i, batch in enumerate(batches):
-        path = f"{folder}/version={i:06d}"
-        write_table(merge_latest(current, batch), path)
-        current = spark.read.parquet(path)
-    if current is None:
+        touched = touched_buckets(batch, "seqn", buckets)
+        if not touched:
+            continue
+        old = [newest[b] for b in touched if b in newest]
+        current = spark.read.schema(DEMOGRAPHIC_FEED).parquet(*old) if old else None
+        version = f"{folder}/version-{i:06d}"
+        write_buckets(merge_latest(current, batch), "seqn", buckets, version)
+        newest.update({b: bucket_folder(version, b) for b in touched})
+    if not newest:
         return spark.createDataFrame([], DEMOGRAPHIC_FEED)
-    return current
+    return spark.read.schema(DEMOGRAPHIC_FEED).parquet(*newest.values())
 
 
 def arrival_months(feed: DataFrame) -> list[DataFrame]:
-    """The feed split into calendar months of arrival (UTC), oldest first."""
-    month = F.date_trunc("month", "received_at")
-    starts = sorted(r[0] for r in feed.select(month.alias("m")).distinct().collect())
-    return [feed.where(month == F.lit(s)) for s in starts]
+    """The feed split into calendar months of arrival, oldest first; rows without a time come first.
+
+    Months are ranges of ``received_at``, which Spark checks in the scan.
+    """
+    at = F.col("received_at")
+    start = F.date_trunc("month", at)
+    months = feed.select(start.alias("start"), (start + F.expr("INTERVAL 1 MONTH")).alias("end")).distinct().collect()
+    known = sorted((m["start"], m["end"]) for m in months if m["start"] is not None)
+    undated = [feed.where(at.isNull())] if len(known) < len(months) else []
+    return undated + [feed.where((at >= F.lit(start)) & (at < F.lit(end))) for start, end in known]
 
 # ---------------------------------------------------------------- job functions
 

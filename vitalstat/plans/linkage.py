@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from vitalstat.functions.keys import NUMERIC_TEXT, numeric_seqn, plain_seqn
 from vitalstat.functions.tokens import split_list
 from vitalstat.plans._sql import numeric_key, trim_spaces
-from vitalstat.sources.files import write_table
 from vitalstat.sources.tables import load_table, run_folder
 
 MEDICATION_COLUMNS = ["seqn", "medicine_count", "drug_names"]
@@ -48,17 +47,16 @@ def quarantine_reason(medications: DataFrame) -> DataFrame:
     return medications.select(*MEDICATION_COLUMNS, reason.alias("reason"))
 
 
-def quarantine_medications(spark: SparkSession, medications: DataFrame, clean_path: str,
-                           quarantine_path: str) -> DataFrame:
-    """Write usable rows to ``clean_path`` and rejected rows with their reason to ``quarantine_path``.
+def quarantine_medications(spark: SparkSession, medications: DataFrame, folder: str) -> DataFrame:
+    """Write usable rows to ``folder/table=clean`` and rejected ones to ``folder/table=quarantine``.
 
-    Returns both tables as written: clean rows with a NULL reason, then the quarantine.
+    Both are written in one pass over the rows. Returns them as written; the reason is NULL
+    for clean rows.
     """
     checked = quarantine_reason(medications)
-    write_table(checked.where(F.col("reason").isNull()).select(*MEDICATION_COLUMNS), clean_path)
-    write_table(checked.where(F.col("reason").isNotNull()), quarantine_path)
-    clean = spark.read.parquet(clean_path).withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(quarantine_path))
+    table = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked.withColumn("table", table).write.partitionBy("table").parquet(folder)
+    return spark.read.schema(checked.schema).parquet(folder).select(*checked.columns)
 
 
 QUARANTINE_MEDICATIONS_SQL = f"""
@@ -127,10 +125,9 @@ def run_medicine_count_mismatch(spark, tables_dir):
 
 
 def run_quarantine_medications(spark, tables_dir, out: str | None = None):
-    """Split medications into a clean table and a quarantine table under ``out``."""
-    base = out or run_folder(spark, "quarantine_medications")
+    """Split medications into a clean table and a quarantine table under the new folder ``out``."""
     return quarantine_medications(spark, load_table(spark, tables_dir, "medications"),
-                                  f"{base}/clean", f"{base}/quarantine")
+                                  out or run_folder(spark, "quarantine_medications"))
 
 
 def run_orphan_medications(spark, tables_dir):

@@ -1,0 +1,30 @@
+"""Tables stored in hash buckets of a key, so that a change rewrites only the buckets it touches.
+
+Written folders are never changed. A new version of a bucket goes to a new folder, and whoever
+keeps the table notes which folder holds the newest version of each bucket.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """Bucket of a key value, from 0; NULL has one too."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(rows: DataFrame, key: str, buckets: int) -> list[int]:
+    """The buckets, at most ``buckets`` of them, that hold the keys of ``rows``."""
+    return sorted(r[0] for r in rows.select(bucket_of(key, buckets)).distinct().collect())
+
+
+def write_buckets(rows: DataFrame, key: str, buckets: int, folder: str) -> None:
+    """Write ``rows`` to the new ``folder``, one subfolder for each bucket (see ``bucket_folder``)."""
+    placed = rows.withColumn("_bucket", bucket_of(key, buckets))
+    placed.repartition("_bucket").write.partitionBy("_bucket").parquet(folder)
+
+
+def bucket_folder(folder: str, bucket: int) -> str:
+    return f"{folder}/_bucket={bucket}"

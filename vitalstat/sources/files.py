@@ -74,7 +74,7 @@ def read_delimited_fields(spark: SparkSession, path: str, fields: dict[str, int]
 
 
 def write_csv(df: DataFrame, path: str, null_value: str | None = None) -> None:
-    """Write CSV with a header, replacing ``path``.
+    """Write CSV with a header to the new folder ``path``; one that exists is an error.
 
     By default NULL is an empty field. With ``null_value`` NULL is written as that marker and
     every other field is quoted, so empty text and surrounding spaces survive a round trip.
@@ -84,8 +84,7 @@ def write_csv(df: DataFrame, path: str, null_value: str | None = None) -> None:
     writer = df.write
     if null_value is not None:
         writer = _replaced(df, _ESCAPES).write.option("nullValue", null_value).option("quoteAll", True)
-    (writer.mode("overwrite")
-     .option("header", True)
+    (writer.option("header", True)
      .option("timestampFormat", TIMESTAMP_MICROS)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
@@ -93,16 +92,16 @@ def write_csv(df: DataFrame, path: str, null_value: str | None = None) -> None:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a typed table as Parquet, replacing ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a typed table as Parquet to the new folder ``path``; one that exists is an error."""
+    df.write.parquet(path)
 
 
 def write_partitioned_json(df: DataFrame, path: str, column: str) -> None:
-    """Write JSON lines with one folder per value of ``column``, replacing ``path``.
+    """Write JSON lines to the new folder ``path``, with one subfolder per value of ``column``.
 
     The column is held only in the folder names; NULL goes to Spark's default-partition folder.
     """
-    df.write.mode("overwrite").partitionBy(column).json(path)
+    df.write.partitionBy(column).json(path)
 
 
 def read_json_partition(spark: SparkSession, path: str, schema: T.StructType, column: str,

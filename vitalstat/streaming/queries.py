@@ -167,7 +167,9 @@ def run_stream_crowded_groups(spark: SparkSession, source: str, work: str,
 
 def run_stream_arrivals_per_file(spark: SparkSession, source: str, work: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    return _snapshot_job(spark, arrivals_per_file(read_feed_stream(spark, source, max_files_per_trigger)), work)
+    """Rows per uploaded file; each batch writes only the files that it has rows of."""
+    return _keyed_job(spark, arrivals_per_file(read_feed_stream(spark, source, max_files_per_trigger)), work,
+                      key="source_file")
 
 
 def run_stream_arrivals_by_day(spark: SparkSession, source: str, work: str,
@@ -182,9 +184,9 @@ def run_stream_interviews_by_day(spark: SparkSession, source: str, work: str,
     return _closed_and_open(spark, result, work, ["day_start"], "interviews")
 
 
-def _keyed_job(spark: SparkSession, result: DataFrame, work: str) -> DataFrame:
-    run_until_caught_up(result, f"{work}/checkpoint", "update", sink=KeyedUpsertSink(f"{work}/table", "seqn"))
-    return read_latest_table(spark, f"{work}/table", DEMOGRAPHIC_FEED)
+def _keyed_job(spark: SparkSession, result: DataFrame, work: str, key: str = "seqn") -> DataFrame:
+    run_until_caught_up(result, f"{work}/checkpoint", "update", sink=KeyedUpsertSink(f"{work}/table", key))
+    return read_latest_table(spark, f"{work}/table", result.schema, key)
 
 
 def run_stream_latest_respondent_table(spark: SparkSession, source: str, work: str,

@@ -1,64 +1,60 @@
-"""``foreachBatch`` sinks: full snapshots and keyed upserts, written per batch id.
+"""``foreachBatch`` sinks: full snapshots and keyed upserts.
 
-Both keep a small manifest of the versions they write, so the newest one is found without
-listing folders. Keyed upserts log each batch's changed rows and merge them into a stored
-table every few batches. A replayed batch id rewrites its own folders and never touches
-the batches before it.
+Every write goes to a new folder. A small manifest notes it once it is complete, so readers
+find the newest version without listing folders and never see part of one. A batch that Spark
+replays after a failure is written and noted again; either copy serves. Nothing is deleted:
+folders that are no longer current can be removed while the stream is stopped.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalstat.sources.buckets import bucket_folder, touched_buckets, write_buckets
 from vitalstat.sources.files import TIMESTAMP_MICROS
 from vitalstat.sources.tables import path_exists
 
 MANIFEST = "manifest"
+MANIFEST_SCHEMA = "batch_id long, bucket int, path string"
 
 
-def _version_path(folder: str, batch_id: int) -> str:
-    return f"{folder}/batch_id={batch_id:012d}"
+def _new_path(folder: str, batch_id: int) -> str:
+    return f"{folder}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
 
 
-def _record(spark: SparkSession, folder: str, batch_id: int) -> None:
-    row = spark.createDataFrame([(batch_id, _version_path(folder, batch_id))], "batch_id long, path string")
-    row.coalesce(1).write.mode("append").parquet(f"{folder}/{MANIFEST}")
+def _record(spark: SparkSession, folder: str, entries: list[tuple[int, int | None, str]]) -> None:
+    rows = spark.createDataFrame(entries, MANIFEST_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(f"{folder}/{MANIFEST}")
 
 
-def latest_batch(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
-    """Batch id of the newest version recorded in ``folder`` (optionally before batch ``below``)."""
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """What has been written to ``folder``; nothing if there is no manifest yet."""
     if not path_exists(spark, f"{folder}/{MANIFEST}"):
-        return None
-    manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
-    if below is not None:
-        manifest = manifest.where(F.col("batch_id") < below)
-    return manifest.agg(F.max("batch_id")).first()[0]
-
-
-def latest_version(spark: SparkSession, folder: str, below: int | None = None) -> str | None:
-    """Path of the newest version written to ``folder`` (optionally before batch ``below``)."""
-    newest = latest_batch(spark, folder, below)
-    return None if newest is None else _version_path(folder, newest)
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
 
 
 class SnapshotSink:
-    """Writes each batch's full result table as CSV with a header under its batch id."""
+    """Writes each batch's full result table as CSV with a header."""
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite").option("header", True).option("timestampFormat", TIMESTAMP_MICROS)
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .csv(_version_path(self.folder, batch_id)))
-        _record(batch.sparkSession, self.folder, batch_id)
+        path = _new_path(self.folder, batch_id)
+        (batch.write.option("header", True).option("timestampFormat", TIMESTAMP_MICROS)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        _record(batch.sparkSession, self.folder, [(batch_id, None, path)])
 
 
 def read_latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The newest snapshot written by a ``SnapshotSink``; empty when there is none yet."""
-    path = latest_version(spark, folder)
+    path = _manifest(spark, folder).agg(F.max_by("path", "batch_id")).first()[0]
     if path is None:
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("header", True).option("nanValue", "NaN")
@@ -68,50 +64,70 @@ def read_latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType)
 class KeyedUpsertSink:
     """Merges each batch of changed rows into a stored table by ``key``, newer rows winning.
 
-    A batch first appends only its own rows to a log, under its batch id, so writing costs
-    the size of the change. Every ``merge_every`` batches the log since the last stored table
-    is merged into it and the merged table is written as a new version; readers take the
-    newest stored table plus the batches logged after it. A replayed batch rewrites only its
-    own folders.
+    A batch first adds only its own rows to a log, so writing costs the size of the change.
+    Every ``merge_every`` batches, the log since the last merge goes into the stored table. That
+    is kept in ``buckets`` by hash of the key, and only buckets with changed keys are rewritten.
+    Choose ``buckets`` so that one holds some hundred megabytes, and keep it for the table's life.
     """
 
-    def __init__(self, folder: str, key: str, merge_every: int = 4):
+    def __init__(self, folder: str, key: str, merge_every: int = 4, buckets: int = 64):
         self.folder = folder
         self.key = key
         self.merge_every = merge_every
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.folder}/log/batch_id={batch_id:012d}")
+        spark, log = batch.sparkSession, f"{self.folder}/log"
+        path = _new_path(log, batch_id)
+        batch.write.parquet(path)
+        _record(spark, log, [(batch_id, None, path)])
         if (batch_id + 1) % self.merge_every == 0:
-            spark = batch.sparkSession
-            merged = read_latest_table(spark, self.folder, batch.schema, self.key, upto=batch_id)
-            merged.write.mode("overwrite").parquet(_version_path(f"{self.folder}/table", batch_id))
-            _record(spark, f"{self.folder}/table", batch_id)
-
-
-def read_latest_table(spark: SparkSession, folder: str, schema: T.StructType, key: str = "seqn",
-                      upto: int | None = None) -> DataFrame:
-    """The table kept by a ``KeyedUpsertSink`` (as of batch ``upto`` when given).
-
-    Every key's row comes from the newest of: the last stored table, then each logged batch.
-    """
-    columns = [f.name for f in schema.fields]
-    below = None if upto is None else upto + 1
-    base_id = latest_batch(spark, f"{folder}/table", below)
-    parts = []
-    if base_id is not None:
-        base = spark.read.parquet(_version_path(f"{folder}/table", base_id))
-        parts.append(base.select(*columns, F.lit(base_id).cast("long").alias("batch_id")))
-    if path_exists(spark, f"{folder}/log"):
-        log = spark.read.parquet(f"{folder}/log")
-        if base_id is not None:
-            log = log.where(F.col("batch_id") > base_id)
-        if upto is not None:
-            log = log.where(F.col("batch_id") <= upto)
-        parts.append(log.select(*columns, F.col("batch_id").cast("long")))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    rest = [c for c in columns if c != key]
-    newest = rows.groupBy(key).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("_row"))
-    return newest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in columns])
+            self._merge(spark, batch.schema, batch_id)
+
+    def _merge(self, spark: SparkSession, schema: T.StructType, batch_id: int) -> None:
+        stored, merged = _stored(spark, self.folder, batch_id - 1)
+        changes = _logged(spark, self.folder, schema, merged, batch_id)
+        touched = touched_buckets(changes, self.key, self.buckets)
+        if not touched:
+            return
+        old = [stored[b] for b in touched if b in stored]
+        path = _new_path(f"{self.folder}/table", batch_id)
+        write_buckets(_newest(spark, old, changes, schema, self.key), self.key, self.buckets, path)
+        _record(spark, f"{self.folder}/table", [(batch_id, b, bucket_folder(path, b)) for b in touched])
+
+
+def _stored(spark: SparkSession, folder: str, upto: int | None = None) -> tuple[dict[int, str], int]:
+    """Newest folder of each bucket of the stored table, and the last batch merged into it (or -1)."""
+    manifest = _manifest(spark, f"{folder}/table")
+    if upto is not None:
+        manifest = manifest.where(F.col("batch_id") <= upto)
+    rows = manifest.groupBy("bucket").agg(F.max(F.struct("batch_id", "path")).alias("newest")).collect()
+    return {r["bucket"]: r["newest"]["path"] for r in rows}, max((r["newest"]["batch_id"] for r in rows), default=-1)
+
+
+def _logged(spark: SparkSession, folder: str, schema: T.StructType, after: int, upto: int | None = None) -> DataFrame:
+    """Changed rows of the batches after ``after``, with their ``_batch``."""
+    manifest = _manifest(spark, f"{folder}/log").where(F.col("batch_id") > after)
+    if upto is not None:
+        manifest = manifest.where(F.col("batch_id") <= upto)
+    batches = manifest.groupBy("batch_id").agg(F.max("path").alias("path")).collect()
+    parts = [spark.read.schema(schema).parquet(b["path"]).withColumn("_batch", F.lit(b["batch_id"]).cast("long"))
+             for b in batches]
+    none = spark.createDataFrame([], schema).withColumn("_batch", F.lit(0).cast("long"))
+    return reduce(DataFrame.unionByName, parts, none)
+
+
+def _newest(spark: SparkSession, stored: list[str], changes: DataFrame, schema: T.StructType, key: str) -> DataFrame:
+    """Per key the row of its latest batch; stored rows are older than all ``changes``."""
+    rows = changes
+    if stored:
+        rows = spark.read.schema(schema).parquet(*stored).withColumn("_batch", F.lit(-1).cast("long")).unionByName(rows)
+    rest = [f.name for f in schema.fields if f.name != key]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*rest), "_batch").alias("_row"))
+    return newest.select(*[F.col(key) if f.name == key else F.col(f"_row.{f.name}") for f in schema.fields])
+
+
+def read_latest_table(spark: SparkSession, folder: str, schema: T.StructType, key: str = "seqn") -> DataFrame:
+    """The table kept by a ``KeyedUpsertSink``: the stored buckets with the later batches applied."""
+    stored, merged = _stored(spark, folder)
+    return _newest(spark, list(stored.values()), _logged(spark, folder, schema, merged), schema, key)
