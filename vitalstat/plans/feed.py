@@ -107,7 +107,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY seqn ORDER BY received_at DESC,
 """
 
 
-def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], folder: str, buckets: int = 64) -> DataFrame:
+def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], folder: str, buckets: int = 32) -> DataFrame:
     """Merge each batch into the stored table in turn, under the new ``folder``.
 
     The table is kept in ``buckets`` by hash of seqn. A batch reads and rewrites only the buckets

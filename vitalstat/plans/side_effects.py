@@ -110,18 +110,18 @@ def _catalogue_effects(side_effects: DataFrame) -> DataFrame:
 def side_effects_per_respondent(medications: DataFrame, side_effects: DataFrame) -> DataFrame:
     """Per seqn text: distinct effects it is exposed to and distinct tokens that link to effects.
 
-    Mentions are reduced to distinct (seqn, token) before meeting the catalogue, which has one
-    row per name. Each token adds a NULL to its effects: per seqn, the NULLs count the tokens
-    and the other groups the effects, so one aggregation does for both.
+    Mentions are reduced to distinct (seqn, token) before they meet the catalogue, which has one
+    list of effects per name. A seqn gathers distinct lists, so it never holds more than the
+    catalogue, however many rows it has.
     """
     held = (explode_mentions(medication_lists(medications).where(F.col("seqn").isNotNull()))
             .select("seqn", "drug_name").distinct())
-    effects = _catalogue_effects(side_effects).groupBy("_key").agg(F.collect_set("side_effect").alias("_effects"))
+    effects = _catalogue_effects(side_effects).groupBy("_key").agg(
+        F.array_sort(F.collect_set("side_effect")).alias("_effects"))
     exposed = held.join(effects, F.lower("drug_name") == F.col("_key"))
-    marked = exposed.select("seqn", F.explode(F.array_append("_effects", F.lit(None))).alias("side_effect"))
-    counts = marked.groupBy("seqn", "side_effect").agg(F.count(F.lit(1)).alias("_tokens"))
-    return counts.groupBy("seqn").agg(F.max(F.when(F.col("side_effect").isNull(), F.col("_tokens"))).alias("drugs"),
-                                      F.count("side_effect").alias("side_effects"))
+    lists = exposed.groupBy("seqn").agg(F.count(F.lit(1)).alias("drugs"), F.collect_set("_effects").alias("_lists"))
+    distinct = F.size(F.array_distinct(F.flatten("_lists"))).cast("long")
+    return lists.select("seqn", "drugs", distinct.alias("side_effects"))
 
 
 SIDE_EFFECTS_PER_RESPONDENT_SQL = f"""

@@ -70,7 +70,7 @@ class KeyedUpsertSink:
     Choose ``buckets`` so that one holds some hundred megabytes, and keep it for the table's life.
     """
 
-    def __init__(self, folder: str, key: str, merge_every: int = 4, buckets: int = 64):
+    def __init__(self, folder: str, key: str, merge_every: int = 4, buckets: int = 32):
         self.folder = folder
         self.key = key
         self.merge_every = merge_every
