@@ -63,6 +63,19 @@ def test_languages_on_held_out_documents(spark, data_root):
     assert odd.select(language.identify(none)["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_short_texts_in_unknown_languages_are_rejected(spark, data_root):
+    foreign = ["Съешь же ещё этих мягких французских булок да выпей чаю, а потом расскажи мне обо всём, что было вчера.",
+               "Вчера вечером мы долго говорили о книгах, которые недавно прочитали, и о погоде, и о том, куда поехать летом."]
+    for size in ("sf0.001", "sf0.01"):
+        docs = spark.read.parquet(os.path.join(data_root, size, "documents.parquet"))
+        model = language.train(docs.where(~language.held_out()))
+        short = docs.where(language.held_out()).select("doc_id", F.explode(F.array(
+            *(F.substring("text", 200, n) for n in (20, 60, 120, 250)))).alias("text"))
+        assert short.where(language.identify(model)["rejected"]).count() == 0
+        odd = docs_frame(spark, enumerate(foreign))
+        assert odd.where(language.identify(model)["rejected"]).count() == 2
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
     rng = random.Random(2)

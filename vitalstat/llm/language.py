@@ -3,17 +3,19 @@
 A text becomes a vector of letter trigrams, weighted by TF-IDF and scaled to length one. Each
 language is described by the centroids of a few clusters of its training texts, because one
 language covers several styles (prose, tables, shouting). A text gets the language of the
-centroid with the greatest cosine; one that is further from every centroid than training texts
-of its length ever are is marked as rejected.
+centroid with the greatest cosine; one that is further from every centroid than training texts,
+or pieces of them, that say as much ever are is marked as rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ UNDETERMINED = "und"
 _ROWS_AT_ONCE = 128
 #: Training texts of one length (within a factor of two) that are needed to know how far is too far.
 _LENGTH_SAMPLE = 40
+#: Short texts are rare, so pieces of these lengths are cut from the first characters of training texts.
+_PIECE_LENGTHS = [12 << i for i in range(8)]
+_PIECES_PER_LENGTH = 1000
+_CUT_FROM = 4096
 
 # Letters are told apart without case; bytes of other scripts stand for themselves, and
 # everything that is no letter counts as a space.
@@ -80,7 +86,16 @@ class LanguageModel:
 
 
 def _length_class(counts: np.ndarray) -> np.ndarray:
-    return np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int)
+    """Length by distinct trigrams, as a text that repeats itself says no more than a short one."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int)
+
+
+def _pieces(texts: list[str]) -> Iterator[str]:
+    """Pieces of each length, spread evenly over the texts."""
+    for size in _PIECE_LENGTHS:
+        cuts = [(text, at) for text in texts for at in range(0, len(text) - size + 1, size)]
+        for text, at in cuts[::len(cuts) // _PIECES_PER_LENGTH + 1]:
+            yield text[at:at + size]
 
 
 def _clusters(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
@@ -100,11 +115,11 @@ def train(labelled: DataFrame, per_language: int = 250, clusters: int = 4, slack
     """Fit a model on ``text`` and ``lang`` of ``labelled``.
 
     At most about ``per_language`` texts of each language are used, spread evenly over the rows
-    by a hash of the text; they are turned into vectors on the executors, and only these come
-    to the driver. Rows without text or language are ignored. A text is rejected if its cosine
-    is below ``slack`` times the lowest one among training texts of about its length. Texts
-    shorter than those that training saw often say too little to be rejected. Without any
-    labelled text the model knows no language and calls every text ``und``.
+    by a hash of the text; they are turned into vectors on the executors, and only these and the
+    first characters come to the driver. Rows without text or language are ignored. A text is
+    rejected if its cosine is below ``slack`` times the lowest one among training texts, and
+    pieces cut from them, of about its length. Without any labelled text the model knows no
+    language and calls every text ``und``.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -121,25 +136,28 @@ def train(labelled: DataFrame, per_language: int = 250, clusters: int = 4, slack
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("lang").slice(at, len(counts)),
                      pa.array(columns, pa.list_(pa.int32())),
-                     pa.array([row[c] for row, c in zip(counts, columns)], pa.list_(pa.int32()))],
-                    ["lang", "columns", "counts"])
+                     pa.array([row[c] for row, c in zip(counts, columns)], pa.list_(pa.int32())),
+                     pc.utf8_slice_codeunits(batch.column("text").slice(at, len(counts)), 0, _CUT_FROM)],
+                    ["lang", "columns", "counts", "start"])
                 at += len(counts)
 
-    found = sample.mapInArrow(vectors, "lang string, columns array<int>, counts array<int>").toArrow()
+    found = sample.mapInArrow(vectors, "lang string, columns array<int>, counts array<int>, start string").toArrow()
     counts = np.zeros((found.num_rows, FEATURES), np.float32)
     for i, (columns, values) in enumerate(zip(found.column("columns"), found.column("counts"))):
         counts[i, columns.values.to_numpy()] = values.values.to_numpy()
     names = np.array(found.column("lang").to_pylist())
     order = np.lexsort([counts.sum(axis=1), names])  # rows arrive in any order
     counts, names = counts[order], names[order]
+    starts = found.column("start").take(order).to_pylist()
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     model = LanguageModel(idf, np.empty((0, FEATURES)), [], np.zeros(64))
     unit = model.vectors(counts)
     parts = {name: _clusters(unit[names == name], clusters) for name in sorted(set(names.tolist()))}
     model.centroids = np.concatenate([*parts.values()]).astype(np.float32)
     model.languages = [name for name, part in parts.items() for _ in part]
-    _, score, _ = model.nearest(counts)
-    length = _length_class(counts)
+    measured = [(model.nearest(part)[1], _length_class(part))
+                for part in chain([counts], _counts(pa.array(_pieces(starts), pa.string())))]
+    score, length = (np.concatenate(x) for x in zip(*measured))
     for i in range(1, len(model.least)):
         known = score[length == i]
         model.least[i] = slack * known.min() if len(known) >= _LENGTH_SAMPLE else model.least[i - 1]
