@@ -76,6 +76,14 @@ def test_short_texts_in_unknown_languages_are_rejected(spark, data_root):
         assert odd.where(language.identify(model)["rejected"]).count() == 2
 
 
+def test_languages_with_many_copies_are_learnt(spark):
+    # Made-up texts: two languages of which one has few texts, each of them thousands of times.
+    rare = ["le chat noir dort sur la chaise", "nous irons demain au marché"]
+    rows = [("fr", t) for t in rare for _ in range(4000)] + [("en", f"the house number {i} is old") for i in range(400)]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string").repartition(4), per_language=3, clusters=3)
+    assert Counter(model.languages) == {"en": 3, "fr": 2}
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
     rng = random.Random(2)

@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstat.llm.texts import load, slices, utf8_bytes
@@ -114,39 +114,51 @@ def _clusters(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
 def train(labelled: DataFrame, per_language: int = 250, clusters: int = 4, slack: float = 0.3) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of ``labelled``.
 
-    At most about ``per_language`` texts of each language are used, spread evenly over the rows
-    by a hash of the text; they are turned into vectors on the executors, and only these and the
-    first characters come to the driver. Rows without text or language are ignored. A text is
+    Of each language the ``per_language`` distinct texts with the smallest hashes are used, or all
+    if there are fewer; they are turned into vectors on the executors, and only these and the
+    first characters come to the driver, once per text. Rows without text or language are ignored. A text is
     rejected if its cosine is below ``slack`` times the lowest one among training texts, and
     pieces cut from them, of about its length. Without any labelled text the model knows no
     language and calls every text ``und``.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    smallest = Window.partitionBy("lang").orderBy("hash")
+    chosen = {(r["lang"], r["hash"]) for r in hashed.select("lang", "hash").distinct().withColumn(
+        "place", F.row_number().over(smallest)).where(F.col("place") <= per_language).collect()}
+    if not chosen:
         return LanguageModel(np.ones(FEATURES, np.float32), np.empty((0, FEATURES)), [], np.zeros(64))
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, int(min(1, per_language / n) * 1e6))))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    keys = labelled.sparkSession.createDataFrame(sorted(chosen), "lang string, hash long")
+    sample = hashed.join(F.broadcast(keys), ["lang", "hash"])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
+            new = []
+            for i, key in enumerate(zip(batch.column("lang").to_pylist(), batch.column("hash").to_pylist())):
+                if key not in seen:
+                    seen.add(key)
+                    new.append(i)
+            batch = batch.take(pa.array(new, pa.int64()))
             at = 0
             for counts in _counts(batch.column("text")):
                 columns = [np.flatnonzero(row) for row in counts]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("lang").slice(at, len(counts)),
+                     batch.column("hash").slice(at, len(counts)),
                      pa.array(columns, pa.list_(pa.int32())),
                      pa.array([row[c] for row, c in zip(counts, columns)], pa.list_(pa.int32())),
                      pc.utf8_slice_codeunits(batch.column("text").slice(at, len(counts)), 0, _CUT_FROM)],
-                    ["lang", "columns", "counts", "start"])
+                    ["lang", "hash", "columns", "counts", "start"])
                 at += len(counts)
 
-    found = sample.mapInArrow(vectors, "lang string, columns array<int>, counts array<int>, start string").toArrow()
+    found = sample.mapInArrow(vectors, "lang string, hash long, columns array<int>, counts array<int>, start string")
+    found = found.dropDuplicates(["lang", "hash"]).toArrow()  # copies in several tasks
     counts = np.zeros((found.num_rows, FEATURES), np.float32)
     for i, (columns, values) in enumerate(zip(found.column("columns"), found.column("counts"))):
         counts[i, columns.values.to_numpy()] = values.values.to_numpy()
     names = np.array(found.column("lang").to_pylist())
-    order = np.lexsort([counts.sum(axis=1), names])  # rows arrive in any order
+    order = np.lexsort([found.column("hash").to_numpy(), names])  # rows arrive in any order
     counts, names = counts[order], names[order]
     starts = found.column("start").take(order).to_pylist()
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
