@@ -132,6 +132,23 @@ def test_licenses_are_found_with_changed_words(spark):
     assert {docs[1][1][r["start"]:r["end"]] for r in got if r["doc_id"] == 2} == {"Licensed under CC BY-NC 4.0"}
 
 
+def test_licenses_with_similar_wording_are_told_apart(spark):
+    lines = {
+        "Released under the BSD License": "BSD notice", "Released under the MIT License": "MIT notice",
+        "Licensed under the BSD 3-Clause License": "BSD-3-Clause notice", "Released under the Artistic License": None,
+        "licensed under the GNU General Public License, version 2. 3 files": "GPL-2.0 notice",
+        "licensed under the GNU General Public License version 3": "GPL-3.0 notice",
+        "licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1 notice",
+        "Licensed under the Apache License 2.0": "Apache-2.0 notice", "Licensed under the Apache License, Version 1.1": None,
+        "Licensed under the Mozilla Public License 2.0": "MPL-2.0 notice",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0 notice", "Licensed under CC BY 4.0": "CC-BY-4.0 notice",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0 notice", "Licensed under CC BY 3.0": None}
+    lines |= {text.replace("{", "").replace("}", ""): name for name, text in TEMPLATES.items()}
+    docs = list(enumerate(f"some words before\n{line}.\nand some after" for line in lines))
+    got = licenses.find_licenses(docs_frame(spark, docs)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(i, n) for i, n in enumerate(lines.values()) if n]
+
+
 def test_patience_alignment_keeps_order():
     pairs = licenses.align("x a b c d y e".split(), "a c b d z e".split())
     assert pairs == sorted(pairs) and len(pairs) >= 4 and [b for _, b in pairs] == sorted(b for _, b in pairs)

@@ -3,7 +3,8 @@
 Text and template are lists of words. Words that occur once in both are anchors; the longest
 increasing subsequence of their places keeps those in the same order, and the gaps between
 them are aligned in the same way. The share of a template's words that get aligned is its
-coverage, which stays high where names are filled in or a few words are changed.
+coverage, which stays high where names are filled in or a few words are changed. The words that
+name the licence and its version may not change: they must all be there, with no others between.
 
 A template is only tried where the document has one of its longest words, on as much text as the
 template can span, so long documents cost little more than one pass over their words.
@@ -24,6 +25,9 @@ from vitalstat.llm.license_templates import TEMPLATES
 from vitalstat.llm.texts import load, slices
 
 _WORD = re.compile(r"[^\W_]+")
+_NAMING = re.compile(r"\{(.*?)\}", re.DOTALL)
+#: Words before a version number, which are often left out.
+_VERSION = {"version", "v"}
 
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -68,6 +72,22 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def _naming_places(template: str) -> list[list[int]]:
+    """Places of the words in each pair of braces, without those that may be left out."""
+    out = []
+    for naming in _NAMING.finditer(template):
+        before = len(_WORD.findall(template[:naming.start()]))
+        out.append([i for i, word in enumerate(_WORD.findall(naming[1].lower()), before) if word not in _VERSION])
+    return out
+
+
+def _is_named(words: list[str], pairs: list[tuple[int, int]], naming: list[list[int]]) -> bool:
+    """Whether all naming words are aligned, and stand in ``words`` without others between them."""
+    place = {b: a for a, b in pairs}
+    return all(all(i in place for i in own) and len(own) == sum(
+        word not in _VERSION for word in words[place[own[0]]:place[own[-1]] + 1]) for own in naming)
+
+
 class LicenseScanner:
     """Templates ready to be looked for in word lists."""
 
@@ -77,6 +97,7 @@ class LicenseScanner:
         # longest words serve as keys, as they are the rarest. A passage may lack some of a
         # template's words, so there is one key word more than it can lack.
         self.keys: dict[str, list[tuple[str, list[str], int]]] = {}
+        self.naming = {name: _naming_places(text) for name, text in templates.items()}
         for name, text in templates.items():
             own = _WORD.findall(text.lower())
             keys = sorted(set(own), key=lambda word: (-len(word), word))
@@ -100,8 +121,9 @@ class LicenseScanner:
                     continue
                 slack = max(1, round(len(template) * (1 - self.coverage)))
                 start = max(covered.get(name, 0), i - at - slack)
-                pairs = align(words[start:i - at + len(template) + slack], template)
-                if len(pairs) >= self.coverage * len(template):
+                near = words[start:i - at + len(template) + slack]
+                pairs = align(near, template)
+                if len(pairs) >= self.coverage * len(template) and _is_named(near, pairs, self.naming[name]):
                     first, last = start + pairs[0][0], start + pairs[-1][0]
                     covered[name] = last + 1
                     passages.append((len(pairs), first, last, name, len(pairs) / len(template)))
@@ -116,8 +138,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] | None = None, c
     """Passages of ``docs`` that hold at least ``coverage`` of a licence template's words.
 
     One row per passage: ``doc_id``, ``license``, ``coverage`` and the characters
-    [``start``, ``end``) of the text. ``templates`` maps names to wordings. Case, punctuation
-    and line breaks do not matter. A notice inside a longer passage that is found is part of it.
+    [``start``, ``end``) of the text. ``templates`` maps names to wordings, in which words
+    in braces must be found unchanged. Case, punctuation and line breaks do not matter. A notice inside a longer passage that is found is part of it.
     Null and empty texts hold nothing; repeated rows repeat their passages, other columns are
     ignored, and an empty table gives an empty result.
     """
