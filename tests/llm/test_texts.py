@@ -123,6 +123,21 @@ def test_pseudonyms_are_one_to_one(spark):
     assert texts.where(~F.col("text").between("2000-01-01", "2099-12-31")).count() == 0
 
 
+def test_slash_dates_are_replaced_in_both_orders(spark):
+    day = F.date_add(F.lit("1900-01-01"), F.col("id").cast("int"))
+    late = spark.range(73049).where(F.dayofmonth(day) > 12).select(
+        F.col("id").alias("doc_id"), F.date_format(day, "dd/MM/yyyy").alias("text"), F.year(day).alias("year"))
+    new = pseudonyms.pseudonymise(late, "key").select("doc_id", F.col("text").alias("new"), F.size("replaced").alias("n"))
+    same_century = F.substring("text", 7, 2) == F.substring("new", 7, 2)
+    valid = F.try_to_timestamp("new", F.lit("dd/MM/yyyy")).isNotNull() & (F.substring("new", 1, 2) > "12")
+    got = late.join(new, "doc_id").agg(F.count("*"), F.countDistinct("new"), F.sum("n"), F.count_if(same_century & valid),
+                                       F.count_if(F.col("text") == F.col("new"))).first()
+    assert got[:4] == (44249,) * 4 and got[4] < 20
+    docs = [(1, "né le 25/12/1990, 12/25/1990"), (2, "31/02/1990 25/13/1990")]  # made-up dates
+    texts = {r["doc_id"]: r["text"] for r in pseudonyms.pseudonymise(docs_frame(spark, docs), "key").collect()}
+    assert "25/12/1990" not in texts[1] and "12/25/1990" not in texts[1] and texts[2] == docs[1][1]
+
+
 def test_licenses_are_found_with_changed_words(spark):
     changed = TEMPLATES["MIT"].replace("Software", "Program", 1).upper()
     docs = [(1, "before " + changed + " after"), (2, "x\nLicensed under CC BY-NC 4.0.\ny\nLicensed under CC BY-NC 4.0."),

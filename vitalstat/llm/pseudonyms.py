@@ -130,6 +130,39 @@ def _date(value: Column, pattern: str, key: str) -> Column:
     return _let(_parsed(value, pattern), permuted)
 
 
+def _day_first(value: Column, key: str) -> Column:
+    """Permute a date like 25/12/1990 among the days after the 12th of its century.
+
+    Its pseudonym can so never be read month first, and differs from those of such dates. There are
+    22,125 = 125 * 177 of these days from 2000 and one less from 1900. There the number that is one
+    too many is skipped: the day that would get it gets the number that follows it.
+    """
+
+    def shuffled(number: Column) -> Column:
+        symbols = F.array(_symbol(F.floor(number / 177), F.lit(125)), _symbol(number % 177, F.lit(177)))
+        return _let(_feistel(symbols, key), lambda s: s[0]["value"] * 177 + s[1]["value"])
+
+    def permuted(day: Column) -> Column:
+        early = F.year(day) < 2000
+        start = F.when(early, F.lit("1900-01-01").cast("date")).otherwise(F.lit("2000-01-01").cast("date"))
+
+        def before(month: Column) -> Column:
+            """Days after the 12th in the months of the century before this one."""
+            return F.datediff(F.add_months(start, month), start) - 12 * month
+
+        def written(number: Column) -> Column:
+            near = F.floor(number / 18.44).cast("int")  # such days in a month, on average
+            month = F.array_max(F.filter(F.sequence(near - 1, near + 1), lambda m: before(m) <= number))
+            return _let(month, lambda m: F.date_format(
+                F.date_add(F.add_months(start, m), (number - before(m) + 12).cast("int")), "dd/MM/yyyy"))
+
+        number = before((F.year(day) % 100 * 12 + F.month(day) - 1).cast("int")) + F.dayofmonth(day) - 13
+        return _let(_let(shuffled(number), lambda new: F.when(
+            early & (new == 22124), shuffled(F.lit(22124))).otherwise(new)), written)
+
+    return _let(_parsed(value, "dd/MM/yyyy"), permuted)
+
+
 def _pseudonym(value: Column, key: str) -> Column:
     """A struct of the ``kind`` of a found value and its ``pseudonym``; no kind if it is not valid."""
 
@@ -147,6 +180,9 @@ def _pseudonym(value: Column, key: str) -> Column:
     for pattern, written in (("yyyy-MM-dd", "-..-"), ("dd.MM.yyyy", r"..\...\."), ("MM/dd/yyyy", "../../")):
         valid = whole(DATE) & value.rlike(f"^{written}|^....{written}") & _parsed(value, pattern).isNotNull()
         out = out.when(valid, found("date", _date(value, pattern, key)))
+    # Slashes are read month first where that gives a date.
+    out = out.when(whole(DATE) & value.rlike("^../../") & _parsed(value, "dd/MM/yyyy").isNotNull(),
+                   found("date", _day_first(value, key)))
     out = out.when(whole(CARD) & (_check_sum(_digits(value)) % 10 == 0), found("card_number", _card(value, key)))
     # The country code stays as it is.
     code = F.length(F.regexp_extract(value, r"^(?:\+[0-9]{1,3}[ .-]?(?=[(0-9]))?", 0))
