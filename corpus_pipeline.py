@@ -27,9 +27,15 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, max_bits=4, shingle=4)
-    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # Different texts may share an id or have none, so rows go by a hash of both.
+    row = F.xxhash64("doc_id", "text")
+    groups = simhash.near_duplicate_groups(docs.select(row.alias("doc_id"), "text"), max_bits=4, shingle=4)
+    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    members = stored(docs.select("doc_id", row.alias("row")).join(groups, "row"), "near-duplicate-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col("row").alias("row")))
+    kept = members.groupBy("group").agg(first["row"].alias("kept_row"))
+    dropped = members.join(kept, "group").where(F.col("row") != F.col("kept_row")).select(F.col("row").alias("dropped_row"))
+    return docs.join(stored(dropped, "near-duplicates"), row == F.col("dropped_row"), "left_anti")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

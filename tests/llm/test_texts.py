@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -50,6 +51,20 @@ def test_benchmark_items_are_found_by_share_of_shingles(spark):
     assert not {r["doc_id"] for r in clean.collect()} & {k[0] for k in want}
 
 
+def test_only_the_texts_at_fault_are_dropped(spark):
+    rng = random.Random(8)
+    first, second, third, fourth = (" ".join(f"w{rng.randrange(9999)}" for _ in range(300)) for _ in range(4))
+    near = first.upper()  # the same shingles, but another text
+    docs = docs_frame(spark, [(1, first), (2, near), (2, second), (None, second.upper()), (None, third), (3, fourth)])
+    kept = corpus_pipeline.distinct_contents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r[0], r[1]) for r in kept.collect()} == {(1, first), (2, second), (None, third), (3, fourth)}
+    items = spark.createDataFrame([(1, " ".join(third.split()[50:90])), (2, first)], "item_id long, text string")
+    docs = docs_frame(spark, [(1, first), (1, second), (None, third), (None, fourth), (4, None)])
+    clean = decontamination.without_contained_items(docs, items)
+    assert {(r[0], r[1]) for r in clean.collect()} == {(1, second), (None, fourth), (4, None)}
+
+
 def test_languages_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     model = language.train(docs.where(~language.held_out()))

@@ -90,9 +90,14 @@ def find_contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8)
 
 
 def without_contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that contain no item, with all their columns."""
-    found = stored(find_contained_items(docs, items, share).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The rows of ``docs`` that contain no item, with all their columns.
+
+    Each row is judged by its own text, also if it has no id or shares it with other texts.
+    """
+    row = F.xxhash64("doc_id", "text")
+    pairs = find_contained_items(docs.select(row.alias("doc_id"), "text"), items, share)
+    found = stored(pairs.select(F.col("doc_id").alias("contaminated_row")).distinct(), "contaminated")
+    return docs.join(found, row == F.col("contaminated_row"), "left_anti")
 
 
 def run_find_contained_items(spark: SparkSession, tables_dir: str) -> DataFrame:
