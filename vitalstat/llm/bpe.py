@@ -4,7 +4,7 @@ A merge can only ever join two bytes that stand side by side inside some vocabul
 Where a pair of neighbouring bytes occurs in no token at all, the text can be cut with
 certainty, and so it can between two words of the split pattern. The fragments between these
 cuts are encoded independently and their ids put together, which gives the same ids as
-encoding the whole text. Fragments that come again are encoded once per Python worker.
+encoding the whole text. Fragments that come again are encoded once per task.
 
 The vocabulary is a ``tokenizers`` JSON file of a BPE model with an end-of-word suffix, a
 split pattern and byte-level characters.
@@ -154,7 +154,7 @@ class Bpe(dict):
 
 @functools.lru_cache(maxsize=1)
 def _codec(vocabulary_json: str) -> Bpe:
-    """One per Python worker, so that words learnt in one task serve the next."""
+    """One per Python worker, so that the vocabulary is read once."""
     return Bpe(vocabulary_json)
 
 
@@ -182,6 +182,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(ids, pa.binary()),
                      pa.array(map(codec.decode, ids), pa.string(), size=len(ids))], ["doc_id", "ids", "decoded"])
+        codec.clear()  # the worker lives on, maybe for other operators that need the memory
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, ids binary, decoded string")

@@ -107,7 +107,7 @@ def _owner_rows(greatest: bool):
         yield from emit(list(trie.values()))
 
     def run_unsorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, "body", 8 << 20)):
+        for batch in (part for whole in batches for part in slices(whole, "body", 4 << 20)):
             order = np.lexsort([np.asarray(batch.column("hash")), np.asarray(batch.column("length"))])
             yield from run(iter([batch.take(pa.array(order))]))
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalstat.llm.texts import load, slices, utf8_bytes
+from vitalstat.llm.texts import SLICE_BYTES, load, slices, utf8_bytes
 
 #: Trigrams are hashed into so many columns.
 FEATURES = 1 << 14
@@ -34,28 +34,47 @@ _CUT_FROM = 4096
 
 # Letters are told apart without case; bytes of other scripts stand for themselves, and
 # everything that is no letter counts as a space.
-_CODES = np.zeros(256, np.uint32)
+_CODES = np.zeros(256, np.uint8)
 _CODES[ord("a"):ord("z") + 1] = _CODES[ord("A"):ord("Z") + 1] = np.arange(1, 27)
 _CODES[128:] = np.arange(27, 155)
 
 
+def _columns(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The column of every three neighbouring codes, and which of them are no mere spaces."""
+    a, b, c = (codes[i:len(codes) - 2 + i].astype(np.uint32) for i in range(3))
+    grams = (a * np.uint32(31 * 31) + b * np.uint32(31) + c) * np.uint32(2654435761)
+    return (grams >> np.uint32(18)).astype(np.int32), (a | b | c) > 0
+
+
 def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Trigram counts of each text, one row per text; texts are padded with a space."""
-    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    codes = np.zeros(len(data) + 2 * len(offsets), np.uint32)
-    at = np.arange(len(data)) + 2 * rows
+    rows = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    codes = np.zeros(len(data) + 2 * len(offsets), np.uint8)
+    at = np.arange(len(data), dtype=np.int32) + 2 * rows
     codes[at + 1] = _CODES[data]
-    grams = (codes[at] * np.uint32(31 * 31) + codes[at + 1] * np.uint32(31) + codes[at + 2]) * np.uint32(2654435761)
-    columns = (grams >> np.uint32(18)).astype(np.int64)
-    spaces = (codes[at] | codes[at + 1] | codes[at + 2]) == 0
-    counts = np.bincount((rows * FEATURES + columns)[~spaces], minlength=(len(offsets) - 1) * FEATURES)
+    columns, letters = _columns(codes)
+    counted = letters[at]
+    counts = np.bincount((rows * FEATURES + columns[at])[counted], minlength=(len(offsets) - 1) * FEATURES)
     return counts.reshape(-1, FEATURES)
 
 
+def _long_text_trigrams(data: np.ndarray) -> np.ndarray:
+    """The same for one long text, a part of it at a time."""
+    codes = np.concatenate([np.zeros(1, np.uint8), _CODES[data], np.zeros(1, np.uint8)])
+    counts = np.zeros(FEATURES, np.int64)
+    for start in range(0, len(data), SLICE_BYTES):
+        columns, letters = _columns(codes[start:start + SLICE_BYTES + 2])
+        counts += np.bincount(columns[letters], minlength=FEATURES)
+    return counts[None]
+
+
 def _counts(texts: pa.Array) -> Iterator[np.ndarray]:
     """Trigram counts of consecutive texts, a bounded number of rows at a time."""
     for part in slices(pa.table({"text": texts})):
         data, offsets = utf8_bytes(part.column("text"))
+        if len(offsets) == 2 and len(data) > SLICE_BYTES:
+            yield _long_text_trigrams(data)
+            continue
         for start in range(0, len(offsets) - 1, _ROWS_AT_ONCE):
             own = offsets[start:start + _ROWS_AT_ONCE + 1]
             yield _trigrams(data[own[0]:own[-1]], own - own[0])

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstat.llm.texts import Words, load, slices, stored
+from vitalstat.llm.texts import Words, load, slices, stored, word_pieces
 from vitalstat.operators.components import connected_components
 
 #: Fingerprints of one table value that are compared by one task; more are dealt in blocks.
@@ -36,38 +36,54 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-def _votes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Per text: the bits set in over half of its shingle hashes."""
-    counts = np.diff(first)
-    out = np.zeros(len(counts), np.uint64)
-    some = counts > 0
+def _ones(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Per text and bit: how many of its shingle hashes have the bit set."""
+    out = np.zeros((len(first) - 1, 64), np.int64)
+    some = np.diff(first) > 0
     if some.any():
         bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones = np.add.reduceat(bits, first[:-1][some], axis=0, dtype=np.int64)
-        major = (ones * 2 > counts[some, None]).astype(np.uint8)
-        out[some] = np.packbits(major, axis=1, bitorder="little").view("<u8").reshape(-1)
+        out[some] = np.add.reduceat(bits, first[:-1][some], axis=0, dtype=np.int64)
     return out
 
 
+def _shingle_ones(words: Words, shingle: int, seed: int, goes_on: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Number of shingles of each text and their set bits; a short text is one unless it ``goes_on``."""
+    digest = xxhash.xxh64_intdigest
+    data, starts, ends = words.spaced()
+    text = _LOWER[data].tobytes()
+    counts = np.diff(words.first)
+    shingles = np.where(counts >= shingle, counts - shingle + 1, 0 if goes_on else np.minimum(counts, 1))
+    first = np.concatenate([[0], np.cumsum(shingles)])
+    rows = np.repeat(np.arange(len(counts)), shingles)
+    begin = words.first[rows] + np.arange(first[-1]) - first[rows]
+    last = begin + np.minimum(shingle, counts[rows]) - 1
+    spans = zip(starts[begin].tolist(), ends[last].tolist())
+    hashes = np.fromiter((digest(text[a:b], seed) for a, b in spans), np.uint64, int(first[-1]))
+    return shingles, _ones(hashes, first)
+
+
+def _long_text_ones(text: pa.Array, shingle: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a single text in pieces that share ``shingle - 1`` words."""
+    total, ones = np.zeros(1, np.int64), np.zeros((1, 64), np.int64)
+    for words, goes_on in word_pieces(text, _BITS_SLICE, shingle - 1):
+        more, bits = _shingle_ones(words, shingle, seed, goes_on)
+        total, ones = total + more, ones + bits
+    return total, ones
+
+
 def _fingerprints(shingle: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = xxhash.xxh64_intdigest
         for batch in batches:
             for part in slices(batch, max_bytes=_BITS_SLICE):
-                words = Words(part.column("text"))
-                data, starts, ends = words.spaced()
-                text = _LOWER[data].tobytes()
-                counts = np.diff(words.first)
-                shingles = np.where(counts >= shingle, counts - shingle + 1, np.minimum(counts, 1))
-                first = np.concatenate([[0], np.cumsum(shingles)])
-                rows = np.repeat(np.arange(len(counts)), shingles)
-                begin = words.first[rows] + np.arange(first[-1]) - first[rows]
-                last = begin + np.minimum(shingle, counts[rows]) - 1
-                spans = zip(starts[begin].tolist(), ends[last].tolist())
-                hashes = np.fromiter((digest(text[a:b], seed) for a, b in spans), np.uint64, int(first[-1]))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(_votes(hashes, first).view(np.int64))],
-                    ["doc_id", "fingerprint"])
+                text = part.column("text")
+                if part.num_rows == 1 and text.nbytes > 2 * _BITS_SLICE:
+                    counts, ones = _long_text_ones(text, shingle, seed)
+                else:
+                    counts, ones = _shingle_ones(Words(text), shingle, seed)
+                major = (ones * 2 > counts[:, None]).astype(np.uint8)
+                prints = np.packbits(major, axis=1, bitorder="little").view("<u8").reshape(-1)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints.view(np.int64))],
+                                                 ["doc_id", "fingerprint"])
 
     return run
 
@@ -193,7 +209,8 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 4, segments: int = 3) -
             .mapInArrow(_links(max_bits), "src long, dst long"))
 
 
-def near_duplicate_groups(docs: DataFrame, max_bits: int = 4, shingle: int = 4, seed: int = 42) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, max_bits: int = 4, shingle: int = 4, seed: int = 42,
+                          segments: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of fingerprints at most
@@ -201,11 +218,12 @@ def near_duplicate_groups(docs: DataFrame, max_bits: int = 4, shingle: int = 4,
     words, repeats included, with A-Z in lower case; a shorter text is one shingle. Null texts
     and texts without words have the fingerprint zero and are linked like any other. Rows
     without an id take part; their component is null if none of its rows has an id. Repeated
-    rows come back as often as they are there. An empty table gives an empty result.
+    rows come back as often as they are there. An empty table gives an empty result. ``segments``
+    is explained at :func:`near_fingerprints`.
     """
     prints = stored(fingerprints(docs, shingle, seed), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
-    links = near_fingerprints(distinct.select("fingerprint"), max_bits)
+    links = near_fingerprints(distinct.select("fingerprint"), max_bits, segments)
     groups = connected_components(distinct.select("fingerprint"), links, "fingerprint", "group")
     least = (distinct.join(groups, "fingerprint").groupBy("group").agg(F.min("least_id").alias("component_id")))
     named = groups.join(least, "group").select("fingerprint", "component_id")

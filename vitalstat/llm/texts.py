@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalstat.sources.tables import run_folder
 
 #: Bytes of text handled at once inside a task; a longer single text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -139,6 +139,30 @@ class Words:
         return out, starts, starts + lengths
 
 
+def word_pieces(text: pa.Array, size: int, shared: int) -> Iterator[tuple[Words, bool]]:
+    """The words of one long text in pieces of about ``size`` bytes, and whether a piece is not the first.
+
+    Pieces end between words. Each starts with the last ``shared`` words of the one before.
+    """
+    data, _ = utf8_bytes(text)
+    start = 0
+    while True:
+        step = size
+        while True:
+            stop = start + step
+            while stop < len(data) and not _SPACE[data[stop]]:
+                stop += 1
+            piece = data[start:stop].tobytes()
+            words = Words(pa.array([piece], pa.binary()).cast(pa.large_binary()).view(pa.large_string()))
+            if stop >= len(data) or len(words.starts) > shared:
+                break
+            step *= 2  # a few very long words
+        yield words, start > 0
+        if stop >= len(data):
+            return
+        start += int(words.starts[len(words.starts) - shared]) if shared else stop - start
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` consecutive word hashes, in order."""
     count = len(words) - width + 1
