@@ -2,7 +2,7 @@
 
 from vitalstat.functions.keys import numeric_seqn, plain_seqn, seqn_text
 from vitalstat.functions.labels import severity_level, zero_filled
-from vitalstat.functions.tokens import clean_token, split_list
+from vitalstat.functions.tokens import clean_token, split_list, standard_name
 
 __all__ = [
     "clean_token",
@@ -11,5 +11,6 @@ __all__ = [
     "seqn_text",
     "severity_level",
     "split_list",
+    "standard_name",
     "zero_filled",
 ]

@@ -33,3 +33,8 @@ def clean_token(token: Column | str) -> Column:
     """
     once = F.trim(_col(token))
     return F.trim(F.regexp_replace(once, "\\.\\z", ""))
+
+
+def standard_name(token: Column | str) -> Column:
+    """A drug name without spaces and no-break spaces around it, in upper case."""
+    return F.upper(F.btrim(_col(token), F.lit(" \u00a0")))

@@ -6,11 +6,11 @@ weight a respondent by how often a drug is listed, not by person.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalstat.functions.keys import numeric_seqn, plain_seqn
-from vitalstat.functions.tokens import clean_token, split_list
+from vitalstat.functions.keys import numeric_seqn
+from vitalstat.functions.tokens import clean_token, split_list, standard_name
 
 
 def medication_lists(medications: DataFrame) -> DataFrame:
@@ -56,9 +56,12 @@ def link_numeric(rows: DataFrame, demographic: DataFrame, columns: list[str], *,
     return left.join(right, key)
 
 
-def link_plain(rows: DataFrame, demographic: DataFrame, columns: list[str], *,
-               text_col: str = "seqn", key: str = "respondent") -> DataFrame:
-    """Pair text-keyed rows with every demographic row whose seqn, in plain decimal, equals the text."""
-    left = rows.withColumn(key, plain_seqn(text_col)).where(F.col(key).isNotNull())
-    right = demographic.select(F.col("seqn").alias(key), *columns)
-    return left.join(right, key)
+def drugs_held(medications: DataFrame, holder: Column, name: str = "respondent") -> DataFrame:
+    """Distinct pairs of a holder, such as a respondent's number, and a ``drug_name`` in standard form.
+
+    Rows without a holder and empty names are left out. Repeated lists are merged where they are
+    read, before the shuffle.
+    """
+    lists = medication_lists(medications).withColumn(name, holder).where(F.col(name).isNotNull())
+    named = explode_mentions(lists).select(name, standard_name("drug_name").alias("drug_name"))
+    return named.where(F.col("drug_name") != "").distinct()

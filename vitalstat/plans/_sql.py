@@ -46,3 +46,14 @@ BANDED_DEMOGRAPHIC = """
 banded AS (
   SELECT d.*, b.age_range FROM demographic d JOIN age_ranges b ON d.age BETWEEN b.min_age AND b.max_age
 )"""
+
+
+def standard_name(col: str) -> str:
+    return f"upper(trim({col}, ' ' || chr(160)))"
+
+
+# Distinct drugs of each respondent, in standard form: by text id, and by its numeric reading.
+HELD_CTE = f"""
+named AS (SELECT seqn, {standard_name("unnest(string_split(drug_names, ';'))")} AS drug_name FROM medications),
+held_by_text AS (SELECT DISTINCT seqn, drug_name FROM named WHERE seqn IS NOT NULL AND drug_name <> ''),
+held AS (SELECT DISTINCT {numeric_key('seqn')} AS seqn, drug_name FROM held_by_text WHERE {numeric_key('seqn')} IS NOT NULL)"""
