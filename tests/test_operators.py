@@ -151,15 +151,15 @@ def test_jobs_read_csv_folders_and_bands_by_position(spark, tables):
     assert _rows(got) == _rows(demographics.run_age_range_by_location(spark, tables["sf0.001"]))
 
 
-def test_unreadable_stream_log_is_an_error(spark):
-    from vitalstat.streaming.sinks import KeyedUpsertSink, read_latest_table
+def test_unreadable_snapshot_log_is_an_error(spark):
+    from vitalstat.streaming.sinks import SnapshotSink, read_latest_snapshot
     folder = tempfile.mkdtemp(prefix="vitalstat-log-")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "seqn long, v string")
-    assert read_latest_table(spark, folder, rows.schema).count() == 0
-    KeyedUpsertSink(folder, "seqn")(rows, 0)
-    assert read_latest_table(spark, folder, rows.schema).count() == 2
-    for path in glob.glob(f"{folder}/log/batch-*/*.parquet"):
+    assert read_latest_snapshot(spark, folder, rows.schema).count() == 0
+    SnapshotSink(folder)(rows, 0)
+    assert read_latest_snapshot(spark, folder, rows.schema).count() == 2
+    for path in glob.glob(f"{folder}/manifest/*.parquet"):
         with open(path, "wb") as file:
             file.write(b"damaged on purpose")
     with pytest.raises(Exception):
-        read_latest_table(spark, folder, rows.schema).collect()
+        read_latest_snapshot(spark, folder, rows.schema).collect()

@@ -2,7 +2,6 @@
 from the checkpoint counts nothing twice."""
 
 import datetime as dt
-import glob
 import os
 import tempfile
 
@@ -13,6 +12,7 @@ from vitalstat.plans import feed as batch_feed
 from vitalstat.schemas import DEMOGRAPHIC_FEED
 from vitalstat.sources.files import TIMESTAMP_MICROS
 from vitalstat.streaming import queries as sq
+from vitalstat.streaming import validation
 
 T0 = dt.datetime(2026, 3, 1, 8, 0, 0)
 
@@ -81,19 +81,35 @@ def test_arrivals_by_day_includes_the_open_day(spark, folders):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_upsert_sink_merges_log_into_stored_table(spark, folders):
-    from vitalstat.streaming.sinks import KeyedUpsertSink, read_latest_table
-    _, work = folders
-    schema = "seqn long, v string"
-    sink = KeyedUpsertSink(work + "/t", "seqn", merge_every=2)
-    # made-up changed rows of five batches
-    batches = [[(1, "a"), (2, "b")], [(2, "b2")], [(3, "c")], [(1, "a2"), (4, "d")], [(3, "c2")]]
-    for i, rows in enumerate(batches):
-        sink(spark.createDataFrame(rows, schema), i)
-    table = {r["seqn"]: r["v"] for r in read_latest_table(spark, work + "/t", spark.createDataFrame([], schema).schema).collect()}
-    assert table == {1: "a2", 2: "b2", 3: "c2", 4: "d"}
-    # only the buckets of the two batches before are rewritten
-    assert 1 <= len(glob.glob(work + "/t/table/batch-000000000003-*/_bucket=*")) <= 3
-    sink(spark.createDataFrame([(2, "b2")], schema), 1)  # a replayed batch changes nothing
-    again = {r["seqn"]: r["v"] for r in read_latest_table(spark, work + "/t", spark.createDataFrame([], schema).schema).collect()}
-    assert again == table
+# Made-up records of three respondents: (seqn, location, age, insurance amount) in order of arrival.
+NAN = float("nan")
+RECORDS = [(1, 1, 30, 5.0), (1, 1, 30, 5.0), (2, 2, 40, None), (2, 9, 40, None), (2, 2, 40, None), (1, 1, 31, 5.0),
+           (3, 3, 20, NAN), (3, 3, 20, None), (3, 3, 20, None), (3, 3, 20, NAN), (1, 1, 30, 5.0), (2, 2, None, 1.0),
+           (2, None, 999, 1.0), (3, 3, 20, NAN), (2, 2, 40, None), (1, 1, 30, 5.0)]
+REASONS = [None, "resent", None, "location_invalid", "resent", None, None, None, "resent", None, None, "age_invalid",
+           "location_invalid", "resent", "resent", "resent"]
+
+
+@pytest.mark.parametrize("batches", [[16], [1] * 16, [3, 5, 8]])
+def test_rows_are_judged_by_the_last_accepted_one(spark, folders, batches):
+    source, work = folders
+    rows = [(s, 2, loc, None, amount, age, f"upload-{i}.csv", None, T0 + dt.timedelta(days=9 * i))
+            for i, (s, loc, age, amount) in enumerate(RECORDS)]
+    restarts = len(batches) == 3
+    for size in batches:
+        _drop(spark, source, rows[:size])
+        rows = rows[size:]
+        if restarts:
+            validation.run_stream_validated_feed(spark, source, work)
+    result = validation.run_stream_validated_feed(spark, source, work, max_files_per_trigger=1)
+    found = sorted((r["received_at"], r["reason"]) for r in result.collect())
+    assert [reason for _, reason in found] == REASONS
+    clean, quarantine = (spark.read.parquet(f"{work}/{t}") for t in ("clean", "quarantine"))
+    assert clean.columns == DEMOGRAPHIC_FEED.names and quarantine.columns == [*DEMOGRAPHIC_FEED.names, "reason"]
+    amounts = [r["insurance_amount"] for r in clean.where("seqn = 3").orderBy("received_at").collect()]
+    assert str(amounts) == "[nan, None, nan]"
+
+
+def test_an_empty_feed_has_nothing_to_judge(spark, folders):
+    source, work = folders
+    assert validation.run_stream_validated_feed(spark, source, work).collect() == []

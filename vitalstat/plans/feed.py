@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstat.schemas import DEMOGRAPHIC_FEED
-from vitalstat.sources.buckets import bucket_folder, touched_buckets, write_buckets
 from vitalstat.sources.tables import load_table, run_folder
 
 FEED_COLUMNS = [f.name for f in DEMOGRAPHIC_FEED.fields]
@@ -107,26 +106,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY seqn ORDER BY received_at DESC,
 """
 
 
-def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], folder: str, buckets: int = 32) -> DataFrame:
-    """Merge each batch into the stored table in turn, under the new ``folder``.
+def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], folder: str) -> DataFrame:
+    """Merge each batch into the stored table in turn, each time into a new folder under ``folder``.
 
-    The table is kept in ``buckets`` by hash of seqn. A batch reads and rewrites only the buckets
-    of its own respondents, so a small one costs little however large the table is. Each merge
-    starts from stored files, so a lost executor repeats at most one.
+    A merge starts from stored files, so a lost executor repeats at most one.
     """
-    newest: dict[int, str] = {}
+    current = None
     for i, batch in enumerate(batches):
-        touched = touched_buckets(batch, "seqn", buckets)
-        if not touched:
-            continue
-        old = [newest[b] for b in touched if b in newest]
-        current = spark.read.schema(DEMOGRAPHIC_FEED).parquet(*old) if old else None
-        version = f"{folder}/version-{i:06d}"
-        write_buckets(merge_latest(current, batch), "seqn", buckets, version)
-        newest.update({b: bucket_folder(version, b) for b in touched})
-    if not newest:
-        return spark.createDataFrame([], DEMOGRAPHIC_FEED)
-    return spark.read.schema(DEMOGRAPHIC_FEED).parquet(*newest.values())
+        path = f"{folder}/version-{i:06d}"
+        merge_latest(current, batch).write.parquet(path)
+        current = spark.read.schema(DEMOGRAPHIC_FEED).parquet(path)
+    return spark.createDataFrame([], DEMOGRAPHIC_FEED) if current is None else current
 
 
 def arrival_months(feed: DataFrame) -> list[DataFrame]:

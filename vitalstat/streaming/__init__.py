@@ -1,8 +1,8 @@
 """Structured Streaming over the demographic feed: files arriving in a folder.
 
-Sources read new CSV files with the declared feed schema. Running tables (complete or
-update mode) are written by ``foreachBatch`` sinks as snapshots or keyed upserts, each
-batch under its own id, so a replayed batch rewrites only its own output. Windowed counts
+Sources read new CSV files with the declared feed schema. Running tables are written whole
+after every batch, to a new folder each time, so a replayed batch does no harm. Rows can be
+checked as they arrive and passed on or set aside. Windowed counts
 are appended as their windows close. State lives in the checkpoint, so a restarted query
 resumes without rereading processed files or counting rows twice.
 """

@@ -18,12 +18,7 @@ from vitalstat.operators.crosstab import crosstab_counts
 from vitalstat.operators.sql import sql_over
 from vitalstat.schemas import DEMOGRAPHIC_FEED, LOCATIONS
 from vitalstat.sources.tables import path_exists
-from vitalstat.streaming.sinks import (
-    KeyedUpsertSink,
-    SnapshotSink,
-    read_latest_snapshot,
-    read_latest_table,
-)
+from vitalstat.streaming.sinks import SnapshotSink, read_latest_snapshot
 from vitalstat.streaming.sources import read_feed_stream, stamp_ingest
 
 FEED_COLUMNS = [f.name for f in DEMOGRAPHIC_FEED.fields]
@@ -91,12 +86,12 @@ def _by_arrival(feed: DataFrame, pick) -> DataFrame:
 
 
 def latest_rows(feed: DataFrame) -> DataFrame:
-    """Per seqn, the latest arrival (received_at, then source_file); emitted as it changes."""
+    """Per seqn, the latest arrival (received_at, then source_file); in a running table."""
     return _by_arrival(feed, F.max)
 
 
 def first_rows(feed: DataFrame) -> DataFrame:
-    """Per seqn, the first arrival (received_at, then source_file); emitted as it changes."""
+    """Per seqn, the first arrival (received_at, then source_file); in a running table."""
     return _by_arrival(feed, F.min)
 
 # ---------------------------------------------------------------- runners
@@ -167,9 +162,7 @@ def run_stream_crowded_groups(spark: SparkSession, source: str, work: str,
 
 def run_stream_arrivals_per_file(spark: SparkSession, source: str, work: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows per uploaded file; each batch writes only the files that it has rows of."""
-    return _keyed_job(spark, arrivals_per_file(read_feed_stream(spark, source, max_files_per_trigger)), work,
-                      key="source_file")
+    return _snapshot_job(spark, arrivals_per_file(read_feed_stream(spark, source, max_files_per_trigger)), work)
 
 
 def run_stream_arrivals_by_day(spark: SparkSession, source: str, work: str,
@@ -184,15 +177,10 @@ def run_stream_interviews_by_day(spark: SparkSession, source: str, work: str,
     return _closed_and_open(spark, result, work, ["day_start"], "interviews")
 
 
-def _keyed_job(spark: SparkSession, result: DataFrame, work: str, key: str = "seqn") -> DataFrame:
-    run_until_caught_up(result, f"{work}/checkpoint", "update", sink=KeyedUpsertSink(f"{work}/table", key))
-    return read_latest_table(spark, f"{work}/table", result.schema, key)
-
-
 def run_stream_latest_respondent_table(spark: SparkSession, source: str, work: str,
                                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current respondent table: each batch's changed respondents upserted into the stored table."""
-    return _keyed_job(spark, latest_rows(read_feed_stream(spark, source, max_files_per_trigger)), work)
+    """Current respondent table: the state holds the newest row of each, every batch writes them all."""
+    return _snapshot_job(spark, latest_rows(read_feed_stream(spark, source, max_files_per_trigger)), work)
 
 
 def run_stream_new_respondents_by_location(spark: SparkSession, source: str, work: str,
@@ -200,9 +188,7 @@ def run_stream_new_respondents_by_location(spark: SparkSession, source: str, wor
     """Respondents per location, each counted once by its first arrival.
 
     The streaming state remembers every seqn's first row across batches and restarts; the
-    stored first-row table is counted per location.
+    newest table of first rows is counted per location.
     """
-    firsts = _keyed_job(spark, first_rows(read_feed_stream(spark, source, max_files_per_trigger)), work)
+    firsts = _snapshot_job(spark, first_rows(read_feed_stream(spark, source, max_files_per_trigger)), work)
     return firsts.groupBy("location").agg(F.count(F.lit(1)).alias("respondents"))
-
-

@@ -1,4 +1,4 @@
-"""``foreachBatch`` sinks: full snapshots and keyed upserts.
+"""The ``foreachBatch`` sink of running tables: full snapshots.
 
 Every write goes to a new folder. A small manifest notes it once it is complete, so readers
 find the newest version without listing folders and never see part of one. A batch that Spark
@@ -9,26 +9,24 @@ folders that are no longer current can be removed while the stream is stopped.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitalstat.sources.buckets import bucket_folder, touched_buckets, write_buckets
 from vitalstat.sources.files import TIMESTAMP_MICROS
 from vitalstat.sources.tables import path_exists
 
 MANIFEST = "manifest"
-MANIFEST_SCHEMA = "batch_id long, bucket int, path string"
+MANIFEST_SCHEMA = "batch_id long, path string"
 
 
 def _new_path(folder: str, batch_id: int) -> str:
     return f"{folder}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
 
 
-def _record(spark: SparkSession, folder: str, entries: list[tuple[int, int | None, str]]) -> None:
-    rows = spark.createDataFrame(entries, MANIFEST_SCHEMA)
+def _record(spark: SparkSession, folder: str, batch_id: int, path: str) -> None:
+    rows = spark.createDataFrame([(batch_id, path)], MANIFEST_SCHEMA)
     rows.coalesce(1).write.mode("append").parquet(f"{folder}/{MANIFEST}")
 
 
@@ -49,7 +47,7 @@ class SnapshotSink:
         path = _new_path(self.folder, batch_id)
         (batch.write.option("header", True).option("timestampFormat", TIMESTAMP_MICROS)
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-        _record(batch.sparkSession, self.folder, [(batch_id, None, path)])
+        _record(batch.sparkSession, self.folder, batch_id, path)
 
 
 def read_latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -59,75 +57,3 @@ def read_latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType)
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("header", True).option("nanValue", "NaN")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-
-
-class KeyedUpsertSink:
-    """Merges each batch of changed rows into a stored table by ``key``, newer rows winning.
-
-    A batch first adds only its own rows to a log, so writing costs the size of the change.
-    Every ``merge_every`` batches, the log since the last merge goes into the stored table. That
-    is kept in ``buckets`` by hash of the key, and only buckets with changed keys are rewritten.
-    Choose ``buckets`` so that one holds some hundred megabytes, and keep it for the table's life.
-    """
-
-    def __init__(self, folder: str, key: str, merge_every: int = 4, buckets: int = 32):
-        self.folder = folder
-        self.key = key
-        self.merge_every = merge_every
-        self.buckets = buckets
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, log = batch.sparkSession, f"{self.folder}/log"
-        path = _new_path(log, batch_id)
-        batch.write.parquet(path)
-        _record(spark, log, [(batch_id, None, path)])
-        if (batch_id + 1) % self.merge_every == 0:
-            self._merge(spark, batch.schema, batch_id)
-
-    def _merge(self, spark: SparkSession, schema: T.StructType, batch_id: int) -> None:
-        stored, merged = _stored(spark, self.folder, batch_id - 1)
-        changes = _logged(spark, self.folder, schema, merged, batch_id)
-        touched = touched_buckets(changes, self.key, self.buckets)
-        if not touched:
-            return
-        old = [stored[b] for b in touched if b in stored]
-        path = _new_path(f"{self.folder}/table", batch_id)
-        write_buckets(_newest(spark, old, changes, schema, self.key), self.key, self.buckets, path)
-        _record(spark, f"{self.folder}/table", [(batch_id, b, bucket_folder(path, b)) for b in touched])
-
-
-def _stored(spark: SparkSession, folder: str, upto: int | None = None) -> tuple[dict[int, str], int]:
-    """Newest folder of each bucket of the stored table, and the last batch merged into it (or -1)."""
-    manifest = _manifest(spark, f"{folder}/table")
-    if upto is not None:
-        manifest = manifest.where(F.col("batch_id") <= upto)
-    rows = manifest.groupBy("bucket").agg(F.max(F.struct("batch_id", "path")).alias("newest")).collect()
-    return {r["bucket"]: r["newest"]["path"] for r in rows}, max((r["newest"]["batch_id"] for r in rows), default=-1)
-
-
-def _logged(spark: SparkSession, folder: str, schema: T.StructType, after: int, upto: int | None = None) -> DataFrame:
-    """Changed rows of the batches after ``after``, with their ``_batch``."""
-    manifest = _manifest(spark, f"{folder}/log").where(F.col("batch_id") > after)
-    if upto is not None:
-        manifest = manifest.where(F.col("batch_id") <= upto)
-    batches = manifest.groupBy("batch_id").agg(F.max("path").alias("path")).collect()
-    parts = [spark.read.schema(schema).parquet(b["path"]).withColumn("_batch", F.lit(b["batch_id"]).cast("long"))
-             for b in batches]
-    none = spark.createDataFrame([], schema).withColumn("_batch", F.lit(0).cast("long"))
-    return reduce(DataFrame.unionByName, parts, none)
-
-
-def _newest(spark: SparkSession, stored: list[str], changes: DataFrame, schema: T.StructType, key: str) -> DataFrame:
-    """Per key the row of its latest batch; stored rows are older than all ``changes``."""
-    rows = changes
-    if stored:
-        rows = spark.read.schema(schema).parquet(*stored).withColumn("_batch", F.lit(-1).cast("long")).unionByName(rows)
-    rest = [f.name for f in schema.fields if f.name != key]
-    newest = rows.groupBy(key).agg(F.max_by(F.struct(*rest), "_batch").alias("_row"))
-    return newest.select(*[F.col(key) if f.name == key else F.col(f"_row.{f.name}") for f in schema.fields])
-
-
-def read_latest_table(spark: SparkSession, folder: str, schema: T.StructType, key: str = "seqn") -> DataFrame:
-    """The table kept by a ``KeyedUpsertSink``: the stored buckets with the later batches applied."""
-    stored, merged = _stored(spark, folder)
-    return _newest(spark, list(stored.values()), _logged(spark, folder, schema, merged), schema, key)
