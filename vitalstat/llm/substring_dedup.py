@@ -111,7 +111,8 @@ def _window_sets(block: int, width: int, count: int):
             at = np.flatnonzero(fits & (place % block == 0))
             at = at[contains(repeated, _blocks(own, block)[at])[0]]
             near = np.zeros(len(own) + 1, np.int32)
-            near[np.maximum(at - (width - block), words.first[words.rows()[at]])] += 1
+            # Two blocks at the start of a text can have the same first window.
+            np.add.at(near, np.maximum(at - (width - block), words.first[words.rows()[at]]), 1)
             np.subtract.at(near, at + 1, 1)
             fits, _ = _fits(words, width)
             ids, known = _ids(part, words)

@@ -21,8 +21,7 @@ SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,13 +75,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def _placed(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number for each byte that depends on its place too."""
+    return mix((places.astype(np.uint64) << np.uint64(8) | letters) + np.uint64(_MULTIPLIER))
 
 
 class Words:
@@ -92,8 +87,7 @@ class Words:
     from ``first[i]`` up to ``first[i + 1]``.
     """
 
-    _STEP = 1 << 20
-    _tables = (_powers(_MULTIPLIER, _STEP), _powers(_INVERSE, _STEP))
+    _STEP = 1 << 18
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray) -> None:
         self.data, self.offsets = utf8_bytes(texts)
@@ -109,19 +103,25 @@ class Words:
         self.first = np.searchsorted(self.starts, self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash per word: a polynomial over its bytes, then mixed."""
-        out = np.empty(len(self.starts), np.uint64)
+        """A 64-bit hash per word: the sum of one number for each byte at its place in the word.
+
+        The numbers are spread over all 64 bits, so no pattern of letters makes two words collide.
+        """
+        out = np.zeros(len(self.starts), np.uint64)
         word = 0
         while word < len(out):
-            at = self.starts[word]
+            at = int(self.starts[word])
             stop = max(word + 1, int(np.searchsorted(self.ends, at + self._STEP, side="right")))
-            span = int(self.ends[stop - 1] - at)
-            power, inverse = self._tables if span <= self._STEP else (
-                _powers(_MULTIPLIER, span), _powers(_INVERSE, span))
-            sums = np.zeros(span + 1, np.uint64)
-            np.cumsum(_BYTE_CODES[self.data[at:at + span]] * power[:span], out=sums[1:])
-            a, b = self.starts[word:stop] - at, self.ends[word:stop] - at
-            out[word:stop] = (sums[b] - sums[a]) * inverse[a]
+            if stop == word + 1:  # maybe a very long word, taken in parts
+                for start in range(at, int(self.ends[word]), self._STEP):
+                    part = self.data[start:min(start + self._STEP, int(self.ends[word]))]
+                    out[word] += _placed(part, np.arange(start - at, start - at + len(part))).sum()
+            else:
+                lengths = self.ends[word:stop] - self.starts[word:stop]
+                first = np.cumsum(lengths) - lengths
+                places = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
+                letters = self.data[np.repeat(self.starts[word:stop], lengths) + places]
+                out[word:stop] = np.add.reduceat(_placed(letters, places), first)
             word = stop
         return mix(out)
 
