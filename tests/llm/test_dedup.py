@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -37,8 +38,22 @@ def frame(spark, rows):
     return spark.createDataFrame([(i, t, "x", 1, 2) for i, t in rows], SCHEMA).repartition(5)
 
 
-def test_passages_equal_brute_force(spark):
-    rows, width = made_up_docs(), 13
+def twins() -> tuple[str, str]:
+    """Two words of a and b in an order that hashes modulo a power of two cannot tell apart."""
+    word = "ab"
+    while len(word) < 1024:
+        word += word.translate(str.maketrans("ab", "ba"))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+@pytest.mark.parametrize("width", [10, 11, 12, 13])
+def test_passages_equal_brute_force(spark, width):
+    rows = made_up_docs()
+    # Same texts but for one such word; and texts that begin with two repeated blocks.
+    rest = " ".join(f"x{i}" for i in range(width - 1))
+    rows += [(900 + i, f"{word} {rest}") for i, word in enumerate(twins())]
+    start = " ".join(f"z{i}" for i in range(40))
+    rows += [(910, start), (911, start + " other end"), (912, "other start " + start)]
     lists = [(i, WORD.findall(t or "")) for i, t in rows]
     first = {}
     for i, words in lists:
@@ -76,6 +91,29 @@ def test_exact_duplicates_equal_brute_force(spark, keep, best):
     assert one.columns == ["doc_id", "text", "hash", "copies", "group_size"] and one.count() == len(groups)
 
 
+def test_tries_hold_many_texts_and_any_size_gives_the_same(spark, monkeypatch):
+    rows = [(i, f"text {i % 400} of many") for i in range(1000)]
+    depths = []
+    values = exact_dedup.PatriciaTrie.values
+
+    def watched(trie):
+        found = list(values(trie))
+        depths.append((len(found), max((len(e[1]._edges) for e in trie._edges.values()), default=0)))
+        return iter(found)
+
+    monkeypatch.setattr(exact_dedup.PatriciaTrie, "values", watched)
+    batch = pa.RecordBatch.from_pylist([{"id": i, "copies": 1, "body": t, "length": len(t), "hash": hash(t)}
+                                        for i, t in sorted(rows, key=lambda r: (len(r[1]), hash(r[1])))])
+    results = []
+    for size in (4 << 20, 200, 0):
+        monkeypatch.setattr(exact_dedup, "TRIE_BYTES", size)
+        run, _ = exact_dedup._owner_rows(greatest=False)
+        results.append(sorted((r["body"], r["id"], r["copies"]) for b in run(iter([batch])) for r in b.to_pylist()))
+        if size == 4 << 20:
+            assert depths == [(400, 10)]  # one trie for all, which forks where the numbers differ
+    assert results[0] == results[1] == results[2] and len(results[0]) == 400 and len(depths) > 400
+
+
 def test_trie_tells_prefixes_apart():
     trie = exact_dedup.PatriciaTrie()
     for text in (b"", b"a", b"abc", b"abd", b"a", b"b", b"abc"):

@@ -1,10 +1,11 @@
 """Exact deduplication of whole texts with Patricia tries.
 
-Texts are dealt by length and content hash. Inside a task, rows of one length and hash form
-one subtree: full byte strings go into a compressed radix trie whose terminal nodes hold the
-owner of a text and the number of its copies, so texts count as equal only if every byte is.
-Rows arrive sorted by length and hash, which lets Spark's sort spill whole subtrees to disk
-while a single one is held in memory.
+Texts are dealt by length and content hash. Inside a task, full byte strings go into a
+compressed radix trie whose terminal nodes hold the owner of a text and the number of its
+copies, so texts count as equal only if every byte is. Rows arrive sorted by length and hash,
+so all copies of a text come together. A trie therefore takes in the texts of one range after
+another until it holds ``TRIE_BYTES``; then it is complete, its owners are written out and the
+next range starts afresh. What has not been reached yet waits in Spark's sort, on disk if need be.
 
 Copies are first collapsed where they are read. A text that makes up a third of all rows
 thus sends one row per input batch through the shuffle.
@@ -23,6 +24,10 @@ from pyspark.sql import types as T
 from vitalstat.llm.texts import load, slices
 
 
+#: Bytes of distinct texts that one trie takes in; a longer text has one of its own.
+TRIE_BYTES = 4 << 20
+
+
 def _common_prefix(a: bytes, b: bytes) -> int:
     """Length of the shared start, by halving instead of byte by byte."""
     low, high = 0, min(len(a), len(b))
@@ -42,8 +47,8 @@ class PatriciaTrie:
         self._edges: dict[int, list] = {}  # first byte: [label, node]
         self.value = None
 
-    def insert(self, text: bytes, value: object, merge: Callable) -> None:
-        """Store ``value`` at ``text``, or ``merge(old, value)`` if the text is there already."""
+    def insert(self, text: bytes, value: object, merge: Callable) -> bool:
+        """Store ``value`` at ``text``, or ``merge(old, value)`` if the text is there already; whether it is new."""
         node = self
         while text:
             edge = node._edges.get(text[0])
@@ -58,7 +63,9 @@ class PatriciaTrie:
                 fork._edges[edge[0][shared]] = [edge[0][shared:], edge[1]]
                 edge[:] = [edge[0][:shared], fork]
             node, text = edge[1], text[shared:]
-        node.value = value if node.value is None else merge(node.value, value)
+        new = node.value is None
+        node.value = value if new else merge(node.value, value)
+        return new
 
     def values(self) -> Iterator:
         nodes = [self]
@@ -70,7 +77,7 @@ class PatriciaTrie:
 
 
 def _owner_rows(greatest: bool):
-    """Collapse equal texts of consecutive rows that share length and hash.
+    """Collapse equal texts; all rows with one length and hash follow each other.
 
     A terminal value is (rank of the id, copies, batch, row). Rows without an id lose to any
     other; of rows with the same id the first one read stays.
@@ -90,7 +97,7 @@ def _owner_rows(greatest: bool):
                                   pa.array([o[1] for o in owners], pa.int64()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, trie = None, PatriciaTrie()
+        key, trie, held = None, PatriciaTrie(), 0
         for batch in batches:
             done: list[tuple] = []
             ids = batch.column("id").to_pylist()
@@ -98,11 +105,13 @@ def _owner_rows(greatest: bool):
             texts = batch.column("body").cast(pa.binary())
             keys = zip(batch.column("length").to_pylist(), batch.column("hash").to_pylist())
             for i, own in enumerate(keys):
-                if own != key:
+                if own != key and held >= TRIE_BYTES:
                     done.extend(trie.values())
-                    key, trie = own, PatriciaTrie()
+                    trie, held = PatriciaTrie(), 0
+                key = own
                 rank = (ids[i] is not None, (ids[i] or 0) * (1 if greatest else -1))
-                trie.insert(texts[i].as_py(), (rank, copies[i], batch, i), merge)
+                if trie.insert(texts[i].as_py(), (rank, copies[i], batch, i), merge):
+                    held += own[0]
             yield from emit(done)
         yield from emit(list(trie.values()))
 
