@@ -2,13 +2,16 @@
 
 import os
 import random
+import time
 from collections import Counter
+from datetime import UTC, datetime
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from vitalstat.llm import bpe, chat, decontamination, language, licenses, pseudonyms, warc
+from vitalstat.llm import bpe, chat, decontamination, language, licenses, pseudonyms, simhash, texts, warc
 from vitalstat.llm.license_templates import TEMPLATES
 
 DOCS = "doc_id long, text string, words string, hash int"
@@ -210,9 +213,56 @@ def test_warc_records_are_linked(spark):
     responses = spark.createDataFrame([("<urn:uuid:1>", "http://a.example", "2026-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nX: y", page),
                                        ("<urn:uuid:2>", None, None, None, None)],
                                       "record_id string, target_uri string, date string, http_headers string, body string")
-    got = {(r["refers_to"], r["record_type"]): r for r in warc.derive_records(responses).collect()}
+    got = {(r["refers_to"], r["record_type"]): r for r in warc.derive_records(responses, datetime(2026, 5, 6, 7, 8, 9, tzinfo=UTC)).collect()}
     assert len(got) == 4
     text, about = got["<urn:uuid:1>", "conversion"], got["<urn:uuid:1>", "metadata"]
     assert text["block"] == "A & B\none\ntwo <3" and "WARC-Refers-To: <urn:uuid:1>" in text["header"]
+    assert all("WARC-Date: 2026-05-06T07:08:09Z" in r["header"] for r in got.values())
+    assert "source-date: 2026-01-01T00:00:00Z" in about["block"]
     assert f"conversion: {text['record_id']}" in about["block"] and "http-header: X: y" in about["block"]
     assert about["source_digest"] in about["block"] and got["<urn:uuid:2>", "conversion"]["block"] == ""
+
+
+def test_open_tags_take_no_more_than_their_share_of_time():
+    # Made up: pages of a megabyte whose tags never end.
+    for piece in ("<p ", "<title", "<a b='", '<p "', "<", "<!-- ", "<p '\"", "<script "):
+        start = time.perf_counter()
+        warc.plain_text(piece * (1_000_000 // len(piece)))
+        assert time.perf_counter() - start < 10, piece
+    assert warc.plain_text("a<b title='x>y'>c</b> <p class=it's>d < e") == "ac\nd < e"
+
+
+def test_pages_are_not_given_headers_that_they_lack(spark):
+    pages = spark.createDataFrame([(1, "http://a.example", "<p>x</p>"), (2, None, None)], "page_id long, url string, html string")
+    records = warc.derive_records(warc.responses_of_pages(pages), datetime(2026, 1, 1, tzinfo=UTC)).collect()
+    assert len(records) == 4 and not any("http-header" in r["block"] for r in records)
+    empty = warc.derive_records(warc.responses_of_pages(pages.limit(0)), datetime(2026, 1, 1, tzinfo=UTC))
+    assert empty.count() == 0
+
+
+def test_windows_stay_within_the_budget(spark):
+    # Made-up turns: a long system turn that does not fit beside every other one.
+    sizes = [("system", 50), ("user", 30), ("assistant", 5), ("user", 9), ("assistant", 60), ("user", 3), ("assistant", 4)]
+    turns = spark.createDataFrame([(1, i, role, "w " * n) for i, (role, n) in enumerate(sizes)],
+                                  "conv_id long, turn int, role string, text string")
+    windows = chat.format_conversations(turns, budget=60).orderBy("window").collect()
+    assert all(w["n_tokens"] <= 60 for w in windows)
+    assert sum(len(w["loss"]) for w in windows) == 3
+    assert any(w["repeated"] and chat.read_turns(w["formatted"])[0][0] == "system" for w in windows)
+
+
+def test_long_texts_have_the_same_fingerprint_and_trigrams_in_pieces(monkeypatch):
+    text = " ".join("".join(random.Random(i).choices("abcdé", k=1 + i % 9)) for i in range(3000))
+    rows = pa.array([text, text + "  ", "y" * 5000 + " a b", "a b c"])
+
+    def found():
+        batch = pa.RecordBatch.from_arrays([pa.array(range(4), pa.int64()), rows], ["doc_id", "text"])
+        prints = [b.column("fingerprint").to_pylist() for b in simhash._fingerprints(4, 42)(iter([batch]))]
+        return sum(prints, []), np.concatenate(list(language._counts(rows)))
+
+    whole = found()
+    monkeypatch.setattr(simhash, "_BITS_SLICE", 500)
+    monkeypatch.setattr(language, "SLICE_BYTES", 700)
+    monkeypatch.setattr(language, "slices", lambda table: texts.slices(table, max_bytes=700))
+    pieces = found()
+    assert whole[0] == pieces[0] and (whole[1] == pieces[1]).all()

@@ -75,8 +75,13 @@ class _Conversation:
         self.total += turn.tokens
 
     def _opening(self, room: int) -> list[_Turn]:
-        """The system turn, then the latest turns that fit into half of the budget and the room left."""
+        """The system turn, then the latest turns that fit into half of the budget and the room left.
+
+        Nothing is repeated if the system turn does not fit beside the next one.
+        """
         room -= self.system.tokens if self.system else 0
+        if room < 0:
+            return []
         room = min(room, self.budget // 2)
         held: list[_Turn] = []
         for turn in reversed(self.recent):
@@ -113,8 +118,9 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 2)
     ``turns`` has one row per turn with ``conv_id``, ``turn`` (its place), ``role`` and ``text``;
     other columns are ignored. A token is a run of letters, a digit or a mark. Each window has
     its number, the count of its first turns that ``repeated`` earlier windows, the formatted
-    text and the character ranges that count for the loss. A turn that alone exceeds the budget
-    gets a window of its own and is never cut; control strings are not counted.
+    text and the character ranges that count for the loss. A window whose first new turn does not
+    fit beside the system turn goes without it. A turn that alone exceeds the budget gets a window
+    of its own and is never cut; control strings are not counted.
 
     Null texts and roles are empty. Repeated rows are turns of their own; turns of the same
     place follow each other by role and text. Turns without a ``conv_id`` form one
