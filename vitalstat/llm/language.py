@@ -142,9 +142,11 @@ def train(labelled: DataFrame, per_language: int = 250, clusters: int = 4, slack
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     hashed = rows.withColumn("hash", F.xxhash64("text"))
-    smallest = Window.partitionBy("lang").orderBy("hash")
-    chosen = {(r["lang"], r["hash"]) for r in hashed.select("lang", "hash").distinct().withColumn(
-        "place", F.row_number().over(smallest)).where(F.col("place") <= per_language).collect()}
+    texts = hashed.select("lang", "hash").distinct().withColumn("slot", F.pmod("hash", F.lit(8)))
+    for parts in (["lang", "slot"], ["lang"]):  # a language with most of the texts is dealt out first
+        smallest = Window.partitionBy(*parts).orderBy("hash")
+        texts = texts.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= per_language)
+    chosen = {(r["lang"], r["hash"]) for r in texts.collect()}
     if not chosen:
         return LanguageModel(np.ones(FEATURES, np.float32), np.empty((0, FEATURES)), [], np.zeros(64))
     keys = labelled.sparkSession.createDataFrame(sorted(chosen), "lang string, hash long")
