@@ -2,6 +2,7 @@ import pytest
 
 from tests.compare import assert_matches
 from vitalstat.plans import survey as v
+from vitalstat.plans.fact_sheet import LOCATION_FACT_SHEET_SQL, location_fact_sheet
 from vitalstat.schemas import DEMOGRAPHIC, DEMOGRAPHIC_FEED
 from vitalstat.sources.tables import load_table
 
@@ -12,6 +13,7 @@ SCALES = ["sf0.01", "odd"]
 @pytest.mark.parametrize("function, tables_read, sql", [
     (v.survey_subtotals, ["demographic", "age_ranges"], v.SURVEY_SUBTOTALS_SQL),
     (v.public_release, ["demographic", "medications", "age_ranges"], v.PUBLIC_RELEASE_SQL),
+    (location_fact_sheet, ["demographic", "questionnaire", "diet", "medications"], LOCATION_FACT_SHEET_SQL),
 ])
 def test_against_reference_sql(spark, tables, scale, function, tables_read, sql):
     folder = tables[scale]
