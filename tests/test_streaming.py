@@ -113,3 +113,30 @@ def test_rows_are_judged_by_the_last_accepted_one(spark, folders, batches):
 def test_an_empty_feed_has_nothing_to_judge(spark, folders):
     source, work = folders
     assert validation.run_stream_validated_feed(spark, source, work).collect() == []
+
+
+def test_respondents_are_judged_together(spark, folders, monkeypatch):
+    """A call for each respondent took hours on large feeds; large ids and rows without one stay apart."""
+    source, work = folders
+    monkeypatch.setattr(validation, "GROUPS", 2)
+    ids = [2**60 + i for i in range(300)] + [None]
+
+    def deliver(day: int, age: int) -> None:
+        _drop(spark, source, [(s, 2, 1, None, 5.0, age, "a.csv", None, T0 + dt.timedelta(days=day)) for s in ids])
+
+    calls = spark.sparkContext.accumulator(0)
+    judge = validation._mark_resent
+
+    def counted(key, parts, state):
+        calls.add(1)
+        yield from judge(key, parts, state)
+
+    monkeypatch.setattr(validation, "_mark_resent", counted)
+    deliver(0, 30)
+    validation.run_stream_validated_feed(spark, source, work)
+    assert calls.value == 3
+    deliver(1, 30)
+    deliver(2, 31)
+    result = validation.run_stream_validated_feed(spark, source, work).collect()
+    days = {(r["seqn"], (r["received_at"] - T0).days): r["reason"] for r in result}
+    assert days == {(s, day): "resent" if day == 1 else None for s in ids for day in range(3)}

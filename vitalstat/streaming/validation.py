@@ -24,9 +24,13 @@ from vitalstat.streaming.sources import read_feed_stream
 
 LOCATION_INVALID, AGE_INVALID, RESENT = "location_invalid", "age_invalid", "resent"
 OLDEST = 120
+#: Respondents are judged in so many groups, as a call for each one would take most of the time.
+#: A checkpoint holds its state by group, so it does not survive a change of this number.
+GROUPS = 256
 JUDGED = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DEMOGRAPHIC_FEED) + ", reason string"
 # pandas has one value for NULL and NaN, so the kind of an amount travels beside it.
 _KIND = "amount_kind"
+_GROUP = "respondents"
 _NULL, _NUMBER, _NAN = 0, 1, 2
 _VALUES = ["family_members", "location", "income", _KIND, "insurance_amount", "age"]
 
@@ -39,21 +43,27 @@ def invalid_reason() -> Column:
 
 
 def _mark_resent(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Give rows that repeat the record accepted last the reason for it; rows of one respondent."""
+    """Give rows that repeat the record accepted last the reason for it; rows of one group of respondents."""
     rows = pd.concat(list(parts), ignore_index=True)
-    values = rows[_VALUES].astype(float).fillna(-np.inf)  # NULL is the lowest value
-    order = pd.concat([rows[["received_at", "source_file"]], values], axis=1)
-    last = tuple(state.get) if state.exists else None
+    good = rows.loc[rows["reason"].isna(), ["seqn", "received_at", "source_file", *_VALUES]]
+    good = good.assign(**{v: good[v].astype(float).fillna(-np.inf) for v in _VALUES})  # NULL is the lowest value
+    good = good.sort_values(list(good.columns), na_position="first")
+    ids, records = good["seqn"].fillna(0).to_numpy(np.int64), good[_VALUES].to_numpy(float)
+    places = good.index.to_numpy()
+    if state.exists:
+        known = [np.frombuffer(bytes(part), kind) for part, kind in zip(state.get, (np.int64, float))]
+        ids, records = np.concatenate([known[0], ids]), np.concatenate([known[1].reshape(-1, len(_VALUES)), records])
+        places = np.concatenate([np.full(len(known[0]), -1), places])
+        order = np.argsort(ids, kind="stable")  # what is known of a respondent comes first
+        ids, records, places = ids[order], records[order], places[order]
+    same = ids[1:] == ids[:-1]
+    again = places[1:][same & (records[1:] == records[:-1]).all(axis=1)]
+    if len(good):
+        last = np.append(~same, True)
+        state.update((ids[last].tobytes(), records[last].tobytes()))
     reasons = rows["reason"].to_numpy(dtype=object, copy=True)
-    for i in order.sort_values(list(order.columns), na_position="first").index:
-        if rows["reason"].iat[i] is None:
-            own = tuple(values.iloc[i])
-            if own == last:
-                reasons[i] = RESENT
-            last = own
-    if last is not None:
-        state.update(last)
-    yield rows.assign(reason=reasons)
+    reasons[again] = RESENT
+    yield rows.drop(columns=_GROUP).assign(reason=reasons)
 
 
 def judge_rows(feed: DataFrame) -> DataFrame:
@@ -65,10 +75,11 @@ def judge_rows(feed: DataFrame) -> DataFrame:
     """
     amount = F.col("insurance_amount")
     kind = F.when(amount.isNull(), _NULL).when(F.isnan(amount), _NAN).otherwise(_NUMBER)
-    rows = feed.select(*FEED_COLUMNS, invalid_reason().alias("reason"), kind.alias(_KIND))
-    judged = rows.groupBy("seqn").applyInPandasWithState(
-        _mark_resent, f"{JUDGED}, {_KIND} int", ", ".join(f"{v} double" for v in _VALUES), "append",
-        GroupStateTimeout.NoTimeout)
+    # Rows without an id are a group of their own: beside them, pandas would round large ids.
+    group = F.when(F.col("seqn").isNotNull(), F.pmod(F.xxhash64("seqn"), F.lit(GROUPS)))
+    rows = feed.select(*FEED_COLUMNS, invalid_reason().alias("reason"), kind.alias(_KIND), group.alias(_GROUP))
+    judged = rows.groupBy(_GROUP).applyInPandasWithState(
+        _mark_resent, f"{JUDGED}, {_KIND} int", "ids binary, records binary", "append", GroupStateTimeout.NoTimeout)
     restored = F.when(F.col(_KIND) == _NAN, float("nan")).when(F.col(_KIND) == _NUMBER, amount)
     return judged.withColumn("insurance_amount", restored).drop(_KIND)
 
