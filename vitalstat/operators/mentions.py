@@ -13,6 +13,20 @@ from vitalstat.functions.keys import numeric_seqn
 from vitalstat.functions.tokens import clean_token, split_list, standard_name
 
 
+#: Rows of one task where lists are split: their drugs, and the effects of these, are many times as many.
+ROWS_PER_TASK = 250_000
+
+
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with those of one ``key`` together, in more parts the more rows there are.
+
+    Whatever is then grouped by ``key``, alone or with other columns, stays in its part, so split
+    lists are never shuffled and a task needs no more memory for a larger table.
+    """
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, -(-rows.count() // ROWS_PER_TASK)), key)
+
+
 def medication_lists(medications: DataFrame) -> DataFrame:
     """``seqn`` with the drug list of every row that has one.
 
@@ -49,9 +63,9 @@ def link_numeric(rows: DataFrame, demographic: DataFrame, columns: list[str], *,
 
     Rows whose text is not numeric never match; they are filtered out before the shuffle so
     that no NULL key lands on one reducer. ``columns`` are the demographic columns to carry;
-    the integer id is carried as ``key``.
+    the integer id is carried as ``key``. Pairs of one id share a part, see ``dealt_by``.
     """
-    left = rows.withColumn(key, numeric_seqn(text_col)).where(F.col(key).isNotNull())
+    left = dealt_by(rows.withColumn(key, numeric_seqn(text_col)).where(F.col(key).isNotNull()), key)
     right = demographic.select(F.col("seqn").alias(key), *columns)
     return left.join(right, key)
 
