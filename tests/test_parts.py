@@ -5,7 +5,7 @@ import re
 import pytest
 
 from vitalstat.operators import mentions
-from vitalstat.plans import drugs
+from vitalstat.plans import drugs, side_effects
 
 PEOPLE = 60
 
@@ -29,3 +29,11 @@ def test_more_rows_make_more_parts(survey, function, read, want):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert re.search(rf"hashpartitioning\((respondent|seqn)#\d+L?, {PEOPLE // 3}\)", plan)
     assert {tuple(r) for r in result.collect()} == want
+
+
+def test_effects_are_merged_before_they_are_counted(survey):
+    result = side_effects.side_effect_exposure_by_location(
+        survey["medications"], survey["side_effects"], survey["demographic"])
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[side_effect#\d+, location#\d+, respondent#", plan)
+    assert {tuple(r) for r in result.collect()} == {("x", 1, PEOPLE), ("y", 1, PEOPLE)}

@@ -101,10 +101,10 @@ FROM side_effects WHERE drug_name IS NOT NULL GROUP BY lower(drug_name) HAVING c
 """
 
 
-def _catalogue_effects(side_effects: DataFrame) -> DataFrame:
-    """Distinct (lower-cased name, effect) pairs of the catalogue."""
-    return (side_effect_pairs(side_effects)
-               .select(F.lower("drug_name").alias("_key"), "side_effect").distinct())
+def _effect_lists(side_effects: DataFrame) -> DataFrame:
+    """The distinct effects of each lower-cased name of the catalogue, as one sorted list."""
+    return (side_effect_pairs(side_effects).groupBy(F.lower("drug_name").alias("_key"))
+            .agg(F.array_sort(F.collect_set("side_effect")).alias("_effects")))
 
 
 def side_effects_per_respondent(medications: DataFrame, side_effects: DataFrame) -> DataFrame:
@@ -114,11 +114,9 @@ def side_effects_per_respondent(medications: DataFrame, side_effects: DataFrame)
     list of effects per name. A seqn gathers distinct lists, so it never holds more than the
     catalogue, however many rows it has.
     """
-    held = (explode_mentions(medication_lists(medications).where(F.col("seqn").isNotNull()))
-            .select("seqn", "drug_name").distinct())
-    effects = _catalogue_effects(side_effects).groupBy("_key").agg(
-        F.array_sort(F.collect_set("side_effect")).alias("_effects"))
-    exposed = held.join(effects, F.lower("drug_name") == F.col("_key"))
+    lists = medication_lists(medications).where(F.col("seqn").isNotNull())
+    held = explode_mentions(lists).select("seqn", "drug_name").distinct()
+    exposed = held.join(_effect_lists(side_effects), F.lower("drug_name") == F.col("_key"))
     lists = exposed.groupBy("seqn").agg(F.count(F.lit(1)).alias("drugs"), F.collect_set("_effects").alias("_lists"))
     distinct = F.size(F.array_distinct(F.flatten("_lists"))).cast("long")
     return lists.select("seqn", "drugs", distinct.alias("side_effects"))
@@ -134,12 +132,18 @@ WHERE m.seqn IS NOT NULL GROUP BY m.seqn
 
 def side_effect_exposure_by_location(medications: DataFrame, side_effects: DataFrame,
                                      demographic: DataFrame) -> DataFrame:
-    """Distinct respondents exposed to each effect, per respondent location."""
+    """Distinct respondents exposed to each effect, per respondent location.
+
+    The effects of all drugs of a respondent are merged first, so that each respondent counts once
+    for an effect and the counts are plain ones.
+    """
     linked = link_numeric(medication_lists(medications), demographic, ["location"])
     held = (explode_mentions(linked).select("respondent", "location", F.lower("drug_name").alias("_token"))
             .distinct())
-    exposed = held.join(_catalogue_effects(side_effects), F.col("_token") == F.col("_key"))
-    return exposed.groupBy("side_effect", "location").agg(F.count_distinct("respondent").alias("respondents"))
+    exposed = (held.join(_effect_lists(side_effects), F.col("_token") == F.col("_key"))
+               .groupBy("respondent", "location").agg(F.collect_set("_effects").alias("_lists")))
+    effects = exposed.select("location", F.explode(F.array_distinct(F.flatten("_lists"))).alias("side_effect"))
+    return effects.groupBy("side_effect", "location").agg(F.count(F.lit(1)).alias("respondents"))
 
 
 SIDE_EFFECT_EXPOSURE_BY_LOCATION_SQL = f"""
