@@ -23,6 +23,7 @@ def survey(spark, monkeypatch):
 @pytest.mark.parametrize("function, read, want", [
     (drugs.drug_users_by_location, ["medications", "demographic"], {("A", 1, PEOPLE), ("B", 1, PEOPLE)}),
     (drugs.drug_prevalence, ["medications", "demographic"], {("A", PEOPLE, 1.0), ("B", PEOPLE, 1.0)}),
+    (side_effects.side_effects_per_respondent, ["medications", "side_effects"], {(str(i), 2, 2) for i in range(PEOPLE)}),
 ])
 def test_more_rows_make_more_parts(survey, function, read, want):
     result = function(*[survey[t] for t in read])

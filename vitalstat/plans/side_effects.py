@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalstat.functions.tokens import clean_token, split_list
-from vitalstat.operators.mentions import explode_mentions, link_numeric, medication_lists
+from vitalstat.operators.mentions import dealt_by, explode_mentions, link_numeric, medication_lists
 from vitalstat.plans._sql import clean, mentions_cte, numeric_key
 from vitalstat.sources.files import write_csv
 from vitalstat.sources.tables import cut_lineage, load_table, run_folder
@@ -112,9 +112,9 @@ def side_effects_per_respondent(medications: DataFrame, side_effects: DataFrame)
 
     Mentions are reduced to distinct (seqn, token) before they meet the catalogue, which has one
     list of effects per name. A seqn gathers distinct lists, so it never holds more than the
-    catalogue, however many rows it has.
+    catalogue, however many rows it has. Only the drug lists are shuffled, not the effects.
     """
-    lists = medication_lists(medications).where(F.col("seqn").isNotNull())
+    lists = dealt_by(medication_lists(medications).where(F.col("seqn").isNotNull()), "seqn")
     held = explode_mentions(lists).select("seqn", "drug_name").distinct()
     exposed = held.join(_effect_lists(side_effects), F.lower("drug_name") == F.col("_key"))
     lists = exposed.groupBy("seqn").agg(F.count(F.lit(1)).alias("drugs"), F.collect_set("_effects").alias("_lists"))
