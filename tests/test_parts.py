@@ -5,7 +5,7 @@ import re
 import pytest
 
 from vitalstat.operators import mentions
-from vitalstat.plans import drugs, side_effects
+from vitalstat.plans import associations, drugs, side_effects
 
 PEOPLE = 60
 
@@ -24,6 +24,7 @@ def survey(spark, monkeypatch):
     (drugs.drug_users_by_location, ["medications", "demographic"], {("A", 1, PEOPLE), ("B", 1, PEOPLE)}),
     (drugs.drug_prevalence, ["medications", "demographic"], {("A", PEOPLE, 1.0), ("B", PEOPLE, 1.0)}),
     (side_effects.side_effects_per_respondent, ["medications", "side_effects"], {(str(i), 2, 2) for i in range(PEOPLE)}),
+    (associations.shared_side_effects, ["medications", "side_effects"], {(i, "x", 2, "A;B") for i in range(PEOPLE)}),
 ])
 def test_more_rows_make_more_parts(survey, function, read, want):
     result = function(*[survey[t] for t in read])

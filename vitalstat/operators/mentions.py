@@ -73,9 +73,9 @@ def link_numeric(rows: DataFrame, demographic: DataFrame, columns: list[str], *,
 def drugs_held(medications: DataFrame, holder: Column, name: str = "respondent") -> DataFrame:
     """Distinct pairs of a holder, such as a respondent's number, and a ``drug_name`` in standard form.
 
-    Rows without a holder and empty names are left out. Repeated lists are merged where they are
-    read, before the shuffle.
+    Rows without a holder and empty names are left out. Lists are shuffled whole, and the drugs of
+    one holder share a part, see ``dealt_by``.
     """
-    lists = medication_lists(medications).withColumn(name, holder).where(F.col(name).isNotNull())
+    lists = dealt_by(medication_lists(medications).withColumn(name, holder).where(F.col(name).isNotNull()), name)
     named = explode_mentions(lists).select(name, standard_name("drug_name").alias("drug_name"))
     return named.where(F.col("drug_name") != "").distinct()
