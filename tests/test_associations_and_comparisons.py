@@ -60,6 +60,16 @@ def test_rules_equal_brute_force(spark, people, percent):
         assert tuple(r)[2:] == pytest.approx(want[r[0], r[1]])
 
 
+def test_respondents_are_kept_as_bits(spark):
+    baskets = spark.createDataFrame([(["A", "rare", "C"],), (["C"],), (["B", "C", "A"],)] * 50, "drugs array<string>")
+    marked = a._marked(baskets.coalesce(1), ["A", "B", "C"])
+    assert [len(r["bits"]) for r in marked.collect()] == [3 * 192 // 8]  # 150 respondents, in whole words of 64
+    pairs = a._larger({(0,): 100, (1,): 50, (2,): 150})
+    assert a._holders(marked, 3, pairs, 51) == {(0, 2): 100}
+    assert a._holders(marked, 3, pairs, 50) == {(0, 1): 50, (0, 2): 100, (1, 2): 50}
+    assert a._larger({(0, 1): 9, (0, 2): 9}) == {} and a._larger({(0, 1): 9, (0, 2): 9, (1, 2): 9}) == {(0, 1): [2]}
+
+
 def test_no_drugs_no_rules(spark):
     empty = spark.createDataFrame([], MEDICATIONS)
     assert a.drug_association_rules(empty).collect() == []

@@ -6,7 +6,11 @@ lists and the spelling of names in upper or lower case change nothing.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,52 @@ from vitalstat.sources.tables import cut_lineage, load_table
 RULES = "antecedent string, consequent string, respondents long, confidence double, lift double"
 
 
+def _marked(baskets: DataFrame, names: list[str]) -> DataFrame:
+    """For a few thousand baskets at a time a table of bits: a row for each of ``names``, a bit for each basket."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            drugs = batch.column("drugs")
+            rows, found = pc.list_parent_indices(drugs), pc.index_in(drugs.flatten(), pa.array(names, pa.string()))
+            frequent = found.is_valid()
+            holds = np.zeros((len(names), -(-batch.num_rows // 64) * 64), bool)
+            holds[found.filter(frequent).to_numpy(), rows.filter(frequent).to_numpy()] = True
+            yield pa.RecordBatch.from_arrays([pa.array([np.packbits(holds, axis=1).tobytes()], pa.binary())], ["bits"])
+
+    return baskets.select("drugs").mapInArrow(bits, "bits binary")
+
+
+def _larger(sets: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], list[int]]:
+    """Sets with one more member whose subsets are all in ``sets``: all but the last member, and what can be the last."""
+    lasts: dict[tuple[int, ...], list[int]] = {}
+    for *first, last in sorted(sets):
+        lasts.setdefault(tuple(first), []).append(last)
+    out = {}
+    for first, ends in lasts.items():
+        for i, end in enumerate(ends):
+            start = (*first, end)
+            more = [x for x in ends[i + 1:] if all((*start[:k], *start[k + 1:], x) in sets for k in range(len(first)))]
+            if more:
+                out[start] = more
+    return out
+
+
+def _holders(marked: DataFrame, count: int, tried: dict[tuple[int, ...], list[int]], least: int) -> dict[tuple[int, ...], int]:
+    """Of the sets ``tried``, those that at least ``least`` baskets hold, and how many do."""
+    sets = [(*first, last) for first, ends in tried.items() for last in ends]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(sets), np.int64)
+        for batch in batches:
+            for bits in batch.column("bits").to_pylist():
+                holds = np.frombuffer(bits, np.uint64).reshape(count, -1)
+                total += np.concatenate([np.bitwise_count(holds[ends] & np.bitwise_and.reduce(holds[list(first)]))
+                                         .sum(axis=1, dtype=np.int64) for first, ends in tried.items()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sets))), pa.array(total)], ["place", "n"])
+
+    found = marked.mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    return {sets[r["place"]]: r["n"] for r in found.where(F.col("n") >= least).collect()}
+
+
 def drug_association_rules(medications: DataFrame, min_percent: int = 2) -> DataFrame:
     """Which drugs go together with a further one: a row per frequent set of drugs and drug in it.
 
@@ -28,31 +78,31 @@ def drug_association_rules(medications: DataFrame, min_percent: int = 2) -> Data
     ``confidence`` is the share of the antecedent's holders that hold the consequent too, ``lift``
     that share divided by the consequent's share of all respondents.
 
-    Drugs that are not frequent by themselves are dropped before the sets are built, and Spark's
-    FP-growth extends frequent sets only, each group of drugs in a task of its own.
+    Every respondent becomes one bit for each frequent drug. A set can only be frequent if all its
+    subsets are, so sets grow by one drug at a time, and each size takes one pass over the bits. Only
+    the frequent sets and their counts leave the executors.
     """
-    held = cut_lineage(drugs_held(medications, numeric_seqn("seqn")))
-    everyone = held.select("respondent").distinct().count()
-    least = -(-everyone * min_percent // 100)  # in whole respondents, so the boundary is exact
-    single = held.groupBy("drug_name").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    baskets = cut_lineage(held.join(single, "drug_name").groupBy("respondent")
-                          .agg(F.collect_set("drug_name").alias("items")).select("items"))
-    count = baskets.count()
-    if not count:
-        return medications.sparkSession.createDataFrame([], RULES)
-    # Half a respondent less than the least number: no rounding can move the boundary.
-    model = FPGrowth(itemsCol="items", minSupport=max(least - 0.5, 0) / count, minConfidence=1.0).fit(baskets)
-    sets = cut_lineage(model.freqItemsets.select(F.array_sort("items").alias("items"), "freq"))
-    names = sets.select(F.array_join("items", ";").alias("names"), "freq")
-    rules = (sets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("consequent"))
-             .select(F.array_join(F.array_remove("items", F.col("consequent")), ";").alias("antecedent"), "consequent",
-                     F.col("freq").alias("respondents")))
-    before = names.select(F.col("names").alias("antecedent"), F.col("freq").alias("holders"))
-    after = names.select(F.col("names").alias("consequent"), F.col("freq").alias("users"))
-    confidence = F.col("respondents") / F.col("holders")
-    return (rules.join(before, "antecedent").join(after, "consequent")
-            .select("antecedent", "consequent", "respondents", confidence.alias("confidence"),
-                    (confidence / (F.col("users") / F.lit(everyone))).alias("lift")))
+    held = drugs_held(medications, numeric_seqn("seqn"))
+    baskets = cut_lineage(held.groupBy("respondent").agg(F.collect_list("drug_name").alias("drugs")).select("drugs"))
+    everyone = baskets.count()
+    least = max(1, -(-everyone * min_percent // 100))  # in whole respondents, so the boundary is exact
+    users = baskets.select(F.explode("drugs").alias("drug_name")).groupBy("drug_name").agg(F.count("*").alias("n"))
+    single = {r["drug_name"]: r["n"] for r in users.where(F.col("n") >= least).collect()}
+    names = sorted(single)
+    level = {(i,): single[name] for i, name in enumerate(names)}
+    frequent = dict(level)
+    marked = cut_lineage(_marked(baskets, names)) if len(names) > 1 else None
+    while tried := _larger(level):
+        level = _holders(marked, len(names), tried, least)
+        frequent |= level
+    rules = []
+    for drugs, n in frequent.items():
+        for i, last in enumerate(drugs if len(drugs) > 1 else ()):
+            rest = (*drugs[:i], *drugs[i + 1:])
+            confidence = n / frequent[rest]
+            rules.append((";".join(names[x] for x in rest), names[last], n, confidence,
+                          confidence / (frequent[last,] / everyone)))
+    return medications.sparkSession.createDataFrame(rules, RULES)
 
 
 def catalogue_effects(side_effects: DataFrame) -> DataFrame:
