@@ -39,3 +39,10 @@ def test_effects_are_merged_before_they_are_counted(survey):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"keys=\[side_effect#\d+, location#\d+, respondent#", plan)
     assert {tuple(r) for r in result.collect()} == {("x", 1, PEOPLE), ("y", 1, PEOPLE)}
+
+
+def test_respondents_are_counted_in_parts(survey):
+    result = mentions.distinct_keys(survey["demographic"].union(survey["demographic"]), "seqn")
+    assert result.first()["n"] == PEOPLE
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(seqn#\d+L?, (\d+)\)", plan.split("Initial Plan")[0]) == [str(2 * PEOPLE // 3)]

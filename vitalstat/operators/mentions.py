@@ -27,6 +27,11 @@ def dealt_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(max(least, -(-rows.count() // ROWS_PER_TASK)), key)
 
 
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The number ``n`` of different values of ``key``, nulls aside; equal ones meet in a part, see ``dealt_by``."""
+    return dealt_by(rows.select(key).where(F.col(key).isNotNull()), key).agg(F.count_distinct(key).alias("n"))
+
+
 def medication_lists(medications: DataFrame) -> DataFrame:
     """``seqn`` with the drug list of every row that has one.
 

@@ -17,7 +17,7 @@ from vitalstat.functions.tokens import clean_token, split_list
 from vitalstat.operators.bands import join_bands
 from vitalstat.operators.components import connected_components
 from vitalstat.operators.crosstab import crosstab_counts, pivot_observed
-from vitalstat.operators.mentions import explode_mentions, link_numeric, medication_lists
+from vitalstat.operators.mentions import distinct_keys, explode_mentions, link_numeric, medication_lists
 from vitalstat.plans._sql import clean, mentions_cte, numeric_key
 from vitalstat.schemas import LOCATIONS
 from vitalstat.sources.files import write_csv, write_table
@@ -129,7 +129,7 @@ SELECT drug_name, location, count(DISTINCT respondent) AS respondents FROM linke
 
 def drug_prevalence(medications: DataFrame, demographic: DataFrame) -> DataFrame:
     """Share of all distinct respondents that mention each drug, most used first."""
-    surveyed = demographic.select(F.count_distinct("seqn")).first()[0]
+    surveyed = distinct_keys(demographic, "seqn").first()["n"]
     users = (linked_mentions(medications, demographic, [])
              .groupBy("drug_name").agg(F.count_distinct("respondent").alias("respondents")))
     share = F.col("respondents") / F.lit(surveyed).cast("double")
