@@ -1,3 +1,8 @@
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
+
 from vitalstat.llm import language
 
 # Made up for the test: texts in two invented languages.
@@ -16,3 +21,15 @@ def test_average_of_all_texts(spark):
 def test_average_without_texts(spark):
     df = spark.createDataFrame([], "lang string, text string")
     assert language.average(df).languages == []
+
+
+def test_many_texts_need_no_more_memory_than_a_few():
+    model = language.LanguageModel(np.ones(language.FEATURES, np.float32), np.ones((2, language.FEATURES), np.float32),
+                                   ["xa", "xb"], np.zeros(64))
+    tracemalloc.start()
+    try:
+        for counts in language._counts(pa.array(["river stone window"] * 1000)):
+            model.nearest(counts)
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
