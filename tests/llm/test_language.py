@@ -26,6 +26,7 @@ def test_average_without_texts(spark):
 def test_many_texts_need_no_more_memory_than_a_few():
     model = language.LanguageModel(np.ones(language.FEATURES, np.float32), np.ones((2, language.FEATURES), np.float32),
                                    ["xa", "xb"], np.zeros(64))
+    list(language._counts(pa.array(["a"])))  # loads what is only loaded once
     tracemalloc.start()
     try:
         for counts in language._counts(pa.array(["river stone window"] * 1000)):
