@@ -1,9 +1,12 @@
+import random
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches
 from vitalstat.plans import survey as v
 from vitalstat.plans.fact_sheet import LOCATION_FACT_SHEET_SQL, location_fact_sheet
-from vitalstat.schemas import DEMOGRAPHIC, DEMOGRAPHIC_FEED
+from vitalstat.schemas import DEMOGRAPHIC, DEMOGRAPHIC_FEED, MEDICATIONS
 from vitalstat.sources.tables import load_table
 
 SCALES = ["sf0.01", "odd"]
@@ -60,3 +63,22 @@ def test_records_are_blanked_step_by_step(spark):
     rows += [(20, 9, 4, 1, 0.0, 30), (0, 2, 1, 7, 0.0, 30)]
     found = v.unexposed_records(spark.createDataFrame(rows, DEMOGRAPHIC), bands).collect()
     assert {tuple(r)[1:] for r in found} == {(1, 2, 7, "a"), (1, 3, None, "a")} and len(found) == 10
+
+
+def test_release_of_repeated_and_missing_values(spark, tmp_path):
+    # Made up: few values for each trait, so that blanked records meet others of the same respondent.
+    pick = random.Random(5)
+    people = [(pick.randrange(90), pick.choice([None, 1, 1, 1, 2]), pick.choice([None, 1, 1, 2]), pick.choice([None, 1, 1, 2, 3, 4]),
+               float(pick.randrange(2)), pick.choice([None, 10, 20, 60, 99])) for _ in range(260)]
+    taken = [(pick.choice([None, "x", f" {i}.0", f"0{i}", str(i)]), 1, pick.choice([None, "", ";", "a;A", " b;c", "a;b;;"])) for i in range(90)]
+    frames = {"demographic": spark.createDataFrame(people + people[:40], DEMOGRAPHIC),
+              "medications": spark.createDataFrame(taken + taken[:20], MEDICATIONS),
+              "age_ranges": spark.createDataFrame([("b", 0, 20), ("a", 15, 60)], "age_range string, min_age int, max_age int")}
+    for name, rows in frames.items():
+        pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+    release = v.public_release(*frames.values())
+    # Respondents are counted in part before the only shuffle by traits and drug.
+    assert release._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(age_range") == 1
+    assert_matches(release, str(tmp_path), v.PUBLIC_RELEASE_SQL)
+    nobody = v.public_release(frames["demographic"].limit(0), frames["medications"], frames["age_ranges"])
+    assert nobody.collect() == []

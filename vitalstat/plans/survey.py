Shuffle less for public_release

Symptom: public_release shuffled 564 MB over 0.05 GB of tables, and every record again at each step that blanks a trait.
Evidence: Each step shuffled all records for a join by traits, a distinct and a count of ids. Rows were also shuffled by age, and counting distinct ids by traits and drug took two shuffles.
Fix: Only records that still stand out take the next step. Rows get their age band by broadcast of one label for each age, and respondents, who do not repeat, are counted as rows before the one shuffle left.
Effect: at 1 GB of input CPU 1709 -> 1300 s, shuffle 6.50 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.93 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 503 -> 229 MB; at 6 GB of input CPU 7855 -> 4696 s, shuffle 39.70 -> 15.51 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 5.40 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 806 -> 470 MB; with hot keys, at 1 GB of input CPU 1842 -> 1300 s, shuffle 6.36 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.86 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 208 MB.

@@ -24,9 +24,12 @@ def _bands_of_ages(rows: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def with_band(rows: DataFrame, bands: DataFrame) -> DataFrame:
-    """``rows`` with ``age_range``, the first label in text order whose bounds hold the age, or NULL."""
+    """``rows`` with ``age_range``, the first label in text order whose bounds hold the age, or NULL.
+
+    There is one label for each age in years, so few that they are sent to the rows, however many these are.
+    """
     first = _bands_of_ages(rows, bands).groupBy("at_age").agg(F.min("age_range").alias("age_range"))
-    return rows.join(first, F.col("age").eqNullSafe(F.col("at_age"))).drop("at_age")
+    return rows.join(F.broadcast(first), F.col("age").eqNullSafe(F.col("at_age"))).drop("at_age")
 
 # ---------------------------------------------------------------- subtotals
 
@@ -124,29 +127,38 @@ def unexposed_records(demographic: DataFrame, bands: DataFrame, least: int = 5)
 
     Income goes first, then the household size, then the location, each only where fewer share the
     traits that are left at that step. Records that still stand out are withheld.
+
+    Who shares traits with enough others keeps doing so when more are blanked. So only the exposed
+    records take the next step, and only they are shuffled for it.
     """
-    records = with_band(demographic.distinct(), bands).select("seqn", *TRAITS).distinct()
-    for hidden in ("income", "family_members", "location", None):
-        groups = records.groupBy(*[F.col(t).alias(f"_{t}") for t in TRAITS]).agg(F.count_distinct("seqn").alias("_n"))
-        same = [F.col(t).eqNullSafe(F.col(f"_{t}")) for t in TRAITS]
-        judged = records.join(groups, same)
-        exposed = F.col("_n") < least
-        if hidden is None:
-            records = judged.where(~exposed).select("seqn", *TRAITS)
-        else:
-            shown = [F.when(~exposed, F.col(t)).alias(t) if t == hidden else F.col(t) for t in TRAITS]
-            records = cut_lineage(judged.select("seqn", *shown).distinct())
-    return records
+    def sized(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*[F.col(t).alias(f"_{t}") for t in TRAITS]).agg(F.count("seqn").alias("_n"))
+
+    same = [F.col(t).eqNullSafe(F.col(f"_{t}")) for t in TRAITS]
+    few = F.col("_n") < least
+    records = cut_lineage(with_band(demographic, bands).select("seqn", *TRAITS).distinct())
+    groups = cut_lineage(sized(records))
+    rare, enough = cut_lineage(groups.where(few)), groups.where(~few)
+    shown, exposed = records.join(rare, same, "left_anti"), records.join(rare, same, "left_semi")
+    for hidden in ("income", "family_members", "location"):
+        exposed = cut_lineage(exposed.withColumn(hidden, F.lit(None).cast("int")).distinct())
+        enough = enough.unionByName(sized(exposed).where(~few))
+        shown = shown.unionByName(exposed.join(enough, same, "left_semi"))
+        exposed = exposed.join(enough, same, "left_anti")
+    return shown.distinct()
 
 
 def public_release(demographic: DataFrame, medications: DataFrame, bands: DataFrame) -> DataFrame:
-    """Respondents by traits and drug, and by traits alone where ``drug_name`` is NULL, without anyone's id."""
+    """Respondents by traits and drug, and by traits alone where ``drug_name`` is NULL, without anyone's id.
+
+    Neither records nor drugs of a respondent repeat, so respondents are counted as rows, before the shuffle too.
+    """
     records = cut_lineage(unexposed_records(demographic, bands))
     held = drugs_held(medications, numeric_seqn("seqn")).withColumnRenamed("respondent", "seqn")
     everyone = records.withColumn("drug_name", F.lit(None).cast("string"))
     return (records.join(held, "seqn").unionByName(everyone)
             .groupBy("age_range", "location", "family_members", "income", "drug_name")
-            .agg(F.count_distinct("seqn").alias("respondents")))
+            .agg(F.count("seqn").alias("respondents")))
 
 
 def _blanked(source: str, hidden: str) -> str:
