@@ -76,6 +76,20 @@ def test_no_drugs_no_rules(spark):
     assert a.drug_association_rules(spark.createDataFrame([("1", 1, ";")], MEDICATIONS)).collect() == []
 
 
+def test_only_effects_that_come_up_again_are_grouped(spark):
+    meds = spark.createDataFrame([(" 1.0", 1, "a; B;b"), ("01", 1, "C"), ("1", 1, None), ("2", 1, "A;a"), ("3", 1, "a;d"), (None, 1, "A;B"),
+                                  ("x", 1, "A;B"), ("4", 1, "b;c;;x"), ("4", 1, "b;c;;x"), ("5", 1, ";")], MEDICATIONS)
+    catalogue = [("A", "Rash, cough.,rash"), ("a ", "fever"), ("b", "rash,,fever, itch"), ("C", "RASH.,itch"), ("C", "itch"), ("D", None),
+                 ("D", " "), (None, "rash"), ("E", "rash")]
+    found = a.shared_side_effects(meds, spark.createDataFrame(catalogue, "drug_name string, side_effects string"))
+    # Neither an effect named twice for one drug nor one that a single drug of a respondent has gets to the grouping by effect.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [respondent") < plan.index("array_contains(again") < plan.index("Generate explode(drugs")
+    assert sorted(map(tuple, found.collect())) == [(1, "fever", 2, "A;B"), (1, "itch", 2, "B;C"), (1, "rash", 3, "A;B;C"),
+                                                   (4, "itch", 2, "B;C"), (4, "rash", 2, "B;C")]
+    assert a.shared_side_effects(meds.limit(0), spark.createDataFrame(catalogue, "drug_name string, side_effects string")).collect() == []
+
+
 def test_small_and_empty_groups(spark):
     meds = spark.createDataFrame([("1", 1, "all;one"), ("2", 1, "All "), ("3", 1, "ALL;two"), ("2", 1, "two")], MEDICATIONS)
     diet = spark.createDataFrame([("1", 10.0, None), ("2", 20.0, float("nan")), ("3", 60.0, 5.0), ("3", 20.0, None)],

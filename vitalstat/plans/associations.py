Group fewer effects in shared_side_effects

Symptom: shared_side_effects took 4369 CPU seconds a GB over 0.03 GB of tables and spilled 1023 MB, nearly all in its last stage.
Evidence: Sampled stacks showed the grouping by respondent and effect, which sorts its rows twice and makes an object for each group. At sf0.1, 2.8 of 3.4 million groups held a single drug and were then dropped.
Fix: The sorted effects of a respondent's drugs show which come up again. Only those are grouped.
Effect: at 1 GB of input CPU 1726 -> 1434 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9093 -> 6184 s, shuffle 5.31 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.86 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1670 -> 995 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -117,15 +117,21 @@ def shared_side_effects(medications: DataFrame, side_effects: DataFrame) -> Data
     """Effects that at least two drugs of a respondent have, with the number and names of those drugs.
 
     A respondent with one drug of the catalogue cannot have any, and is dropped before drugs are
-    replaced by their effects. Effects then meet within a respondent only, so one that nearly
-    every drug has makes no group larger than any other.
+    replaced by their effects. Of the others, only effects that come up again among their drugs are
+    grouped. Effects meet within a respondent only, so one that nearly every drug has makes no group
+    larger than any other.
     """
     effects = catalogue_effects(side_effects)
-    known = drugs_held(medications, numeric_seqn("seqn")).join(effects.select("drug_name").distinct(), "drug_name")
-    several = (known.groupBy("respondent").agg(F.collect_set("drug_name").alias("drugs"))
-               .where(F.size("drugs") > 1).select("respondent", F.explode("drugs").alias("drug_name")))
-    return (several.join(effects, "drug_name").groupBy("respondent", "side_effect")
-            .agg(F.array_sort(F.collect_list("drug_name")).alias("drugs")).where(F.size("drugs") > 1)
+    listed = effects.groupBy("drug_name").agg(F.collect_list("side_effect").alias("effects"))
+    known = drugs_held(medications, numeric_seqn("seqn")).join(listed, "drug_name")
+    several = (known.groupBy("respondent")
+               .agg(F.collect_list("drug_name").alias("drugs"), F.sort_array(F.flatten(F.collect_list("effects"))).alias("effects"))
+               .where(F.size("drugs") > 1))
+    # Found in a step before drugs become rows, so once for each respondent.
+    again = F.array_distinct(F.filter("effects", lambda effect, i: effect == F.get("effects", i + 1)))
+    taken = several.select("respondent", "drugs", again.alias("again")).select("respondent", "again", F.explode("drugs").alias("drug_name"))
+    return (taken.join(effects, "drug_name").where(F.array_contains("again", F.col("side_effect")))
+            .groupBy("respondent", "side_effect").agg(F.array_sort(F.collect_list("drug_name")).alias("drugs"))
             .select(F.col("respondent").alias("seqn"), "side_effect", F.size("drugs").cast("long").alias("drugs"),
                     F.array_join("drugs", ";").alias("drug_names")))
 
